@@ -1,20 +1,15 @@
-"""Reference SQL for DuckDB that states what a query returns, used as a test.
+"""Reference SQL for DuckDB that states what each query returns, used as a test.
 
-Each ``reference_sql/<query>.sql`` computes the named query directly from the
-feed tables (registered in DuckDB as views under their table names), with plain
-SQL and no shared code, so it is an independent statement of the same result.
+The statements live in :mod:`foliolake.plans.reference_sql`; each computes one
+named query directly from the feed tables, registered in DuckDB as views under
+their table names.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from foliolake.plans.reference_sql import STATEMENTS
 
 
 def oracle_statements() -> dict[str, str]:
     """Map of query name to DuckDB SQL text."""
-    folder = resources.files("foliolake.plans").joinpath("reference_sql")
-    out = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text()
-    return out
+    return dict(STATEMENTS)
