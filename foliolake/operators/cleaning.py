@@ -114,7 +114,12 @@ def triage_trades(trades: DataFrame) -> DataFrame:
 
 
 def _trade_winner_order():
-    return [F.col("received_at").desc(), F.col("quantity").desc(), F.col("price").desc()]
+    # Deliveries tied on time, quantity and price but differing elsewhere are
+    # ordered by their remaining columns, filled values first, so the choice is
+    # deterministic.
+    rest = ["portfolio_name", "ticker", "transaction_type", "transaction_date", "provider"]
+    return ([F.col("received_at").desc(), F.col("quantity").desc(), F.col("price").desc()]
+            + [F.col(c).asc_nulls_last() for c in rest])
 
 
 def clean_trades(trades: DataFrame) -> DataFrame:

@@ -75,7 +75,11 @@ trade_classes AS (
 ),
 trade_ranks AS (
     SELECT *, row_number() OVER (PARTITION BY transaction_id
-                                 ORDER BY received_at DESC, quantity DESC, price DESC) AS rn
+                                 ORDER BY received_at DESC, quantity DESC, price DESC,
+                                          portfolio_name ASC NULLS LAST, ticker ASC NULLS LAST,
+                                          transaction_type ASC NULLS LAST,
+                                          transaction_date ASC NULLS LAST,
+                                          provider ASC NULLS LAST) AS rn
     FROM trade_classes WHERE reason IS NULL
 ),
 clean_trades AS (
@@ -464,11 +468,14 @@ FROM order_feed"""
 
 PRICE_ORDERS = """
 WITH closes AS (
-    SELECT ticker, date,
-           arg_max(CASE WHEN isnan(close_price) THEN NULL ELSE close_price END,
-                   (epoch_us(received_at), coalesce(CASE WHEN isnan(close_price) THEN NULL
-                                                          ELSE close_price END, -1e308))) AS close
-    FROM price_feed GROUP BY ticker, date
+    SELECT ticker, date, close FROM (
+        SELECT ticker, date, CASE WHEN isnan(close_price) THEN NULL ELSE close_price END AS close,
+               row_number() OVER (PARTITION BY ticker, date
+                                  ORDER BY received_at DESC,
+                                           CASE WHEN isnan(close_price) THEN NULL
+                                                ELSE close_price END DESC NULLS LAST) AS rn
+        FROM price_feed) r
+    WHERE rn = 1
 )
 SELECT o.portfolio_name, o.ticker, CASE WHEN isnan(o.quantity) THEN NULL ELSE o.quantity END AS quantity,
        o.date, timezone('UTC', o.submitted_at) AS submitted_at,
