@@ -56,10 +56,11 @@ def with_position(df: DataFrame, order: list[Column], name: str, *,
     else:
         bounds = None
     if bounds is None:
-        bucket = F.lit(0)
-    else:
-        bucket = F.size(F.filter(bounds, lambda b: b <= F.col(_KEY)))
-    keyed = keyed.withColumn(_BUCKET, bucket)
+        # Fewer rows than one bucket holds: number them in one small task.
+        ordered = Window.orderBy(_KEY)
+        return (keyed.withColumn(name, F.row_number().over(ordered).cast("bigint"))
+                     .drop(_KEY))
+    keyed = keyed.withColumn(_BUCKET, F.size(F.filter(bounds, lambda b: b <= F.col(_KEY))))
     sizes = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias(_OFFSET))
