@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 
 def interpolated_quantiles(df: DataFrame, keys: list[str], value: str,
-                           probs: dict[str, float], count_col: str | None = None) -> DataFrame:
+                           probs: dict[str, float], count_col: str | None = None,
+                           weight: str | None = None) -> DataFrame:
     """One row per group with a column per entry of ``probs``.
 
     With the group's n non-NULL values sorted as x0 .. x(n-1) and h = (n-1)p, the
     quantile is x(floor h) + (h - floor h)(x(floor h + 1) - x(floor h)); with
-    n = 1 it is x0.  ``count_col`` optionally adds n.
+    n = 1 it is x0.  ``count_col`` optionally adds n.  With ``weight``, each row
+    stands for that many copies of its value (for counts kept incrementally).
     """
+    copies = F.sum(weight) if weight else F.count(F.lit(1))
     counted = (df.where(F.col(value).isNotNull())
-                 .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
+                 .groupBy(*keys, value).agg(copies.cast("bigint").alias("_n")))
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)

@@ -480,3 +480,25 @@ def combine_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def tag_provider(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return orders.tag_provider(wh.feeds.price_feed, wh.dim_assets)
+
+
+# --- incremental merges ----------------------------------------------------------------------
+
+def upsert_daily_prices(spark: SparkSession, folder: str, days_per_batch: int = 92) -> DataFrame:
+    """Apply the price feed in arrival-day batches to the stored daily price table.
+
+    Resumes after the last applied batch; returns the maintained table.
+    """
+    from foliolake.plans.incremental import PriceMerge
+    f = _wh(spark, folder).feeds
+    merge = PriceMerge(_store(spark), f.asset_params)
+    merge.run(f.price_feed, days_per_batch=days_per_batch)
+    return merge.table()
+
+
+def upsert_trades(spark: SparkSession, folder: str, days_per_batch: int = 92) -> DataFrame:
+    """Apply the trade feed in arrival-day batches to the stored trade table."""
+    from foliolake.plans.incremental import TradeMerge
+    merge = TradeMerge(_store(spark))
+    merge.run(_wh(spark, folder).feeds.trade_feed, days_per_batch=days_per_batch)
+    return merge.table()
