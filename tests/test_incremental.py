@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from foliolake.plans.incremental import PriceMerge, TradeMerge
 from foliolake.plans.model import PortfolioWarehouse
 from foliolake.sources.store import WarehouseStore
@@ -15,11 +17,13 @@ def test_price_merge_resumes_and_matches(spark, data_root):
     wh = PortfolioWarehouse.from_folder(spark, os.path.join(data_root, "sf0.001"))
     store = WarehouseStore(spark, tempfile.mkdtemp(prefix="merge-"))
     merge = PriceMerge(store, wh.feeds.asset_params)
-    assert merge.run(wh.feeds.price_feed, days_per_batch=120, max_batches=2) == 2
-    last = merge.last_applied()
-    rows = wh.feeds.price_feed
-    merge.apply(rows.where(rows.received_at < "1900-01-01"), last)
-    merge.run(wh.feeds.price_feed, days_per_batch=120)
+    feed = wh.feeds.price_feed
+    first = feed.where(F.to_date("received_at") <= "2024-01-31")
+    merge.apply(first, "2024-01-31")
+    merge.apply(first, "2024-01-31")
+    assert merge.last_applied() == "2024-01-31"
+    assert merge.run(feed, days_per_batch=120, max_batches=1) == 1
+    merge.run(feed, days_per_batch=120)
     got = [tuple(r) for r in merge.table().collect()]
     assert not compare_rows(got, [tuple(r) for r in wh.clean_prices.collect()])
 
