@@ -21,11 +21,20 @@ def _literal_struct(row, schema) -> Column:
     return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def with_position(df: DataFrame, order: list[Column], name: str, *,
-                  rows_per_bucket: int = 100_000, max_buckets: int = 2048,
-                  samples_per_bucket: int = 20, seed: int = 7) -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str, **options) -> DataFrame:
     """Append ``name``: the 1-based position of each row in ascending ``order``.
 
+    See :func:`positions_and_count` for the options.
+    """
+    return positions_and_count(df, order, name, **options)[0]
+
+
+def positions_and_count(df: DataFrame, order: list[Column], name: str, *,
+                        rows_per_bucket: int = 100_000, max_buckets: int = 2048,
+                        samples_per_bucket: int = 20,
+                        seed: int = 7) -> tuple[DataFrame, int]:
+    """Rows with their 1-based position in ascending ``order``, and the row count.
+
     ``order`` items are compared field by field with NULL first; encode other
     orders in the expressions (e.g. ``col.isNull()`` before ``col`` for NULL
     last, ``-x`` for descending).  Timestamps should be given as
@@ -59,7 +68,7 @@ def with_position(df: DataFrame, order: list[Column], name: str, *,
         # Fewer rows than one bucket holds: number them in one small task.
         ordered = Window.orderBy(_KEY)
         return (keyed.withColumn(name, F.row_number().over(ordered).cast("bigint"))
-                     .drop(_KEY))
+                     .drop(_KEY)), n
     keyed = keyed.withColumn(_BUCKET, F.size(F.filter(bounds, lambda b: b <= F.col(_KEY))))
     sizes = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -67,4 +76,4 @@ def with_position(df: DataFrame, order: list[Column], name: str, *,
     local = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(_KEY))
     return (keyed.join(F.broadcast(offsets), _BUCKET)
                  .withColumn(name, (F.col(_OFFSET) + local).cast("bigint"))
-                 .drop(_KEY, _BUCKET, _OFFSET))
+                 .drop(_KEY, _BUCKET, _OFFSET)), n

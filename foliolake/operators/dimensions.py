@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.columns import date_key, first_per_key, iso_date
-from foliolake.functions.sequence import with_position
+from foliolake.functions.sequence import positions_and_count, with_position
 
 
 def dim_assets(assets: DataFrame, load_time: Column | None = None) -> DataFrame:
@@ -63,6 +63,4 @@ def calendar_index(dates: DataFrame) -> tuple[DataFrame, int]:
     Carrying a state "from this date until the next" becomes an equi-join on
     consecutive day numbers instead of a range join.
     """
-    indexed = with_position(dates.select("date_key", "date"), [F.col("date")], "day_idx")
-    count = dates.count()
-    return indexed, count
+    return positions_and_count(dates.select("date_key", "date"), [F.col("date")], "day_idx")
