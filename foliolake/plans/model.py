@@ -1,10 +1,12 @@
 """The warehouse as a graph of lazy DataFrames.
 
 ``PortfolioWarehouse`` wires the operators together once: each derived table is
-built on first use and reused, so a report that needs holdings and the benchmark
-plans both over the same sub-plans (Spark reuses the shared exchanges).  Nothing
-runs until an action, except the small count-and-sample jobs that number
-dimension rows.
+built on first use and reused.  A table asked for by name is returned lazily.
+When other tables are built on it, they read a checkpointed copy instead
+(``checkpoint()`` into ``spark.checkpoint.dir``): this cuts the lineage, so
+shared sub-plans such as the dimensions, the price fact and the trade replay
+run once instead of once per use, and a lost executor recomputes from the
+checkpoint rather than from the raw feeds.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from foliolake.operators import cleaning, dimensions, facts, positions, quality, reports, risk
 from foliolake.sources import schemas
+from foliolake.session import checkpoint_root
 from foliolake.sources.feeds import Feeds
 
 
@@ -49,12 +52,22 @@ class PortfolioWarehouse:
 
     def use_tables(self, **frames: DataFrame) -> "PortfolioWarehouse":
         """Use already-built tables (e.g. read back after writing) for later steps."""
+        stages = self.__dict__.setdefault("_stages", {})
         for name, df in frames.items():
             self.__dict__[name] = df
-        if "dim_dates" in frames:
+            stages[name] = df
+        if "dim_dates" in frames or "observed_dates" in frames:
             self.__dict__.pop("_calendar", None)
         return self
 
+    def staged(self, name: str) -> DataFrame:
+        """Table ``name`` as an input of later steps: checkpointed once, then reused."""
+        stages = self.__dict__.setdefault("_stages", {})
+        if name not in stages:
+            checkpoint_root(self.spark)
+            stages[name] = getattr(self, name).checkpoint(eager=True)
+        return stages[name]
+
     # --- cleaning -------------------------------------------------------------
 
     @cached_property
@@ -115,7 +128,9 @@ class PortfolioWarehouse:
 
     @cached_property
     def _calendar(self) -> tuple[DataFrame, int]:
-        return dimensions.calendar_index(self.dim_dates)
+        indexed, days = dimensions.calendar_index(self.staged("dim_dates"))
+        checkpoint_root(self.spark)
+        return indexed.checkpoint(eager=True), days
 
     @property
     def calendar(self) -> DataFrame:
@@ -129,34 +144,38 @@ class PortfolioWarehouse:
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        return facts.fact_transactions(self.clean_trades, self.dim_portfolios, self.dim_assets,
-                                       self.dim_dates, self.dim_providers)
+        return facts.fact_transactions(self.staged("clean_trades"), self.staged("dim_portfolios"),
+                                       self.staged("dim_assets"), self.staged("dim_dates"),
+                                       self.staged("dim_providers"))
 
     @cached_property
     def fact_daily_prices(self) -> DataFrame:
-        return facts.fact_daily_prices(self.clean_prices, self.dim_assets, self.dim_dates,
-                                       self.dim_providers)
+        return facts.fact_daily_prices(self.staged("clean_prices"), self.staged("dim_assets"),
+                                       self.staged("dim_dates"), self.staged("dim_providers"))
 
     @cached_property
     def denormalized_prices(self) -> DataFrame:
-        return facts.denormalized_prices(self.fact_daily_prices, self.dim_assets, self.dim_dates,
-                                         self.dim_providers)
+        return facts.denormalized_prices(self.staged("fact_daily_prices"), self.staged("dim_assets"),
+                                         self.staged("dim_dates"), self.staged("dim_providers"))
 
     @cached_property
     def denormalized_trades(self) -> DataFrame:
-        return facts.denormalized_trades(self.fact_transactions, self.dim_portfolios,
-                                         self.dim_assets, self.dim_dates, self.dim_providers)
+        return facts.denormalized_trades(self.staged("fact_transactions"),
+                                         self.staged("dim_portfolios"), self.staged("dim_assets"),
+                                         self.staged("dim_dates"), self.staged("dim_providers"))
 
     # --- positions ------------------------------------------------------------
 
     @cached_property
     def replayed_trades(self) -> DataFrame:
-        trades = self.fact_transactions.join(self.dim_dates.select("date_key", "date"), "date_key")
+        trades = self.staged("fact_transactions").join(
+            self.staged("dim_dates").select("date_key", "date"), "date_key")
         return positions.replay_trades(trades)
 
     def _with_names(self, df: DataFrame) -> DataFrame:
-        return (df.join(self.dim_portfolios.select("portfolio_key", "portfolio_name"), "portfolio_key")
-                  .join(self.dim_assets.select("asset_key", "ticker"), "asset_key"))
+        return (df.join(self.staged("dim_portfolios").select("portfolio_key", "portfolio_name"),
+                        "portfolio_key")
+                  .join(self.staged("dim_assets").select("asset_key", "ticker"), "asset_key"))
 
     @cached_property
     def average_cost(self) -> DataFrame:
@@ -170,7 +189,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def open_positions(self) -> DataFrame:
-        eod = positions.end_of_day_positions(self.replayed_trades)
+        eod = positions.end_of_day_positions(self.staged("replayed_trades"))
         return positions.expand_positions(eod, self.calendar, self.calendar_days)
 
     @cached_property
@@ -180,15 +199,17 @@ class PortfolioWarehouse:
 
     @cached_property
     def asof_price_grid(self) -> DataFrame:
-        fallback = (self.dim_assets.select("asset_key", "ticker")
+        fallback = (self.staged("dim_assets").select("asset_key", "ticker")
                         .join(self.feeds.asset_params.select("ticker", "initial_price"), "ticker")
                         .select("asset_key", "initial_price"))
-        return positions.asof_prices(self.fact_daily_prices, self.calendar, self.calendar_days,
+        return positions.asof_prices(self.staged("fact_daily_prices"), self.calendar,
+                                     self.calendar_days,
                                      fallback, self.settings.default_price)
 
     @cached_property
     def asof_prices(self) -> DataFrame:
-        return (self.asof_price_grid.join(self.dim_assets.select("asset_key", "ticker"), "asset_key")
+        return (self.asof_price_grid.join(self.staged("dim_assets").select("asset_key", "ticker"),
+                                          "asset_key")
                     .select("ticker", "date", "price", "price_date"))
 
     @cached_property
@@ -202,11 +223,12 @@ class PortfolioWarehouse:
     # --- series and risk ------------------------------------------------------
 
     def _portfolio_names(self, df: DataFrame) -> DataFrame:
-        return df.join(self.dim_portfolios.select("portfolio_key", "portfolio_name"), "portfolio_key")
+        return df.join(self.staged("dim_portfolios").select("portfolio_key", "portfolio_name"),
+                       "portfolio_key")
 
     @cached_property
     def portfolio_values_by_key(self) -> DataFrame:
-        return risk.portfolio_values(self.valued_positions)
+        return risk.portfolio_values(self.staged("valued_positions"))
 
     @cached_property
     def portfolio_values(self) -> DataFrame:
@@ -214,9 +236,9 @@ class PortfolioWarehouse:
             "portfolio_name", "date", "portfolio_value", "total_cost")
 
     def benchmark_series_for(self, ticker: str) -> DataFrame:
-        asset = self.dim_assets.where(F.col("ticker") == F.lit(ticker)).select("asset_key")
-        return (self.fact_daily_prices.join(asset, "asset_key")
-                    .join(self.dim_dates.select("date_key", "date"), "date_key")
+        asset = self.staged("dim_assets").where(F.col("ticker") == F.lit(ticker)).select("asset_key")
+        return (self.staged("fact_daily_prices").join(asset, "asset_key")
+                    .join(self.staged("dim_dates").select("date_key", "date"), "date_key")
                     .select("date", F.col("close_price").alias("benchmark_price")))
 
     @cached_property
@@ -235,7 +257,7 @@ class PortfolioWarehouse:
     def risk_summary_for(self, confidence: float | None = None) -> DataFrame:
         s = self.settings
         confidence = s.confidence if confidence is None else confidence
-        series = self.risk_series_by_key
+        series = self.staged("risk_series_by_key")
         stats = risk.risk_statistics(series, "portfolio_key", confidence, s.risk_free, s.periods)
         hist = risk.historical_var(series, "portfolio_key", {"historical_var_daily": confidence})
         joined = (risk.roi(series).join(stats, "portfolio_key").join(hist, "portfolio_key"))
@@ -250,7 +272,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def asset_risk_series(self) -> DataFrame:
-        prices = self.denormalized_prices.select(
+        prices = self.staged("denormalized_prices").select(
             "ticker", "date", F.col("close_price").alias("portfolio_value"))
         aligned = risk.align_benchmark(prices, self.benchmark_series, "ticker")
         return risk.risk_series(aligned, "ticker")
@@ -258,7 +280,7 @@ class PortfolioWarehouse:
     @cached_property
     def asset_risk_summary(self) -> DataFrame:
         s = self.settings
-        series = self.asset_risk_series
+        series = self.staged("asset_risk_series")
         stats = risk.risk_statistics(series, "ticker", s.confidence, s.risk_free, s.periods)
         hist = risk.historical_var(series, "ticker", {"historical_var_daily": s.confidence})
         return stats.join(hist, "ticker").select(
@@ -270,11 +292,12 @@ class PortfolioWarehouse:
 
     @cached_property
     def last_holdings(self) -> DataFrame:
-        return reports.on_last_date(self.fact_portfolio_holdings, self.dim_dates)
+        return reports.on_last_date(self.staged("fact_portfolio_holdings"), self.staged("dim_dates"))
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return reports.allocation(self.last_holdings, self.dim_portfolios, self.dim_assets)
+        return reports.allocation(self.last_holdings, self.staged("dim_portfolios"),
+                                  self.staged("dim_assets"))
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table by name, with its declared columns."""
