@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from foliolake.operators.facts import holding_key
 
 REPLAY_SCHEMA = ("portfolio_key long, asset_key long, date date, transaction_id string, "
-                 "quantity_after double, cost_after double")
+                 "quantity_after double, cost_after double, sold_quantity double, "
+                 "proceeds double, realized_gain double")
 
 
 def replay_trades(trades: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -40,7 +41,9 @@ def replay_trades(trades: DataFrame, partitions: int | None = None) -> DataFrame
 
         BUY adds quantity and quantity x price to cost.  SELL keeps the unit cost:
         the new quantity is max(0, q - n) and the cost that quantity x c / q (0 when
-        nothing was held).  Other transaction types change nothing.
+        nothing was held).  Other transaction types change nothing.  A sale also
+        yields the quantity actually sold (an oversale sells only what is held),
+        its proceeds at the trade price and the gain over the cost it removed.
         """
         import numpy as np
         import pandas as pd
@@ -51,6 +54,9 @@ def replay_trades(trades: DataFrame, partitions: int | None = None) -> DataFrame
             n = len(pdf)
             out_q = np.empty(n)
             out_c = np.empty(n)
+            out_sold = np.zeros(n)
+            out_proceeds = np.zeros(n)
+            out_gain = np.zeros(n)
             pks = pdf["portfolio_key"].tolist()
             aks = pdf["asset_key"].tolist()
             kinds = pdf["transaction_type"].tolist()
@@ -67,14 +73,19 @@ def replay_trades(trades: DataFrame, partitions: int | None = None) -> DataFrame
                     c = c + qtys[i] * prices[i]
                 elif kind == "SELL":
                     unit = c / q if q > 0 else 0.0
+                    before_q, before_c = q, c
                     q = max(0.0, q - qtys[i])
                     c = q * unit
+                    out_sold[i] = before_q - q
+                    out_proceeds[i] = out_sold[i] * prices[i]
+                    out_gain[i] = out_proceeds[i] - (before_c - c)
                 out_q[i] = q
                 out_c[i] = c
             yield pd.DataFrame({
                 "portfolio_key": pdf["portfolio_key"], "asset_key": pdf["asset_key"],
                 "date": pdf["date"], "transaction_id": pdf["transaction_id"],
-                "quantity_after": out_q, "cost_after": out_c,
+                "quantity_after": out_q, "cost_after": out_c, "sold_quantity": out_sold,
+                "proceeds": out_proceeds, "realized_gain": out_gain,
             })
 
     cols = trades.select("portfolio_key", "asset_key", "date", "transaction_id",
@@ -164,3 +175,15 @@ def fact_portfolio_holdings(valued: DataFrame) -> DataFrame:
         holding_key(F.col("portfolio_key"), F.col("asset_key"), F.col("date")).alias("holding_key"),
         "portfolio_key", "asset_key", "date_key", "quantity", "cost_basis", "market_value",
         "unrealized_gain_loss", F.year("date").alias("partition_year"))
+
+
+def realized_gains(replayed: DataFrame) -> DataFrame:
+    """Per position with sales: sold quantity, proceeds, cost of the sold units and
+    realized gain (proceeds minus average cost), summed over its sales."""
+    sales = replayed.where(F.col("sold_quantity") > 0)
+    return sales.groupBy("portfolio_key", "asset_key").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("sold_quantity").alias("sold_quantity"),
+        F.sum("proceeds").alias("proceeds"),
+        (F.sum("proceeds") - F.sum("realized_gain")).alias("cost_of_sold"),
+        F.sum("realized_gain").alias("realized_gain"))

@@ -229,6 +229,15 @@ def average_cost(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).average_cost
 
 
+def realized_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Realized gain of each position from its sales at average cost."""
+    from foliolake.operators import positions
+    wh = _wh(spark, folder)
+    gains = positions.realized_gains(wh.staged("replayed_trades"))
+    return wh._with_names(gains).select("portfolio_name", "ticker", "sales", "sold_quantity",
+                                        "proceeds", "cost_of_sold", "realized_gain")
+
+
 def expand_positions(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).expand_positions
 

@@ -403,6 +403,19 @@ RUNNING_QUANTITY = _with(PRICES, TRADES, DIMS, FACTS, REPLAY) + """
 SELECT r.transaction_id, p.portfolio_name, a.ticker, r.date, r.q AS quantity_after
 FROM replay r JOIN dim_portfolios p USING (portfolio_key) JOIN dim_assets a USING (asset_key)"""
 
+REALIZED_GAINS = _with(PRICES, TRADES, DIMS, FACTS, REPLAY) + """
+SELECT p.portfolio_name, a.ticker, count(*) AS sales, sum(sold) AS sold_quantity,
+       sum(sold * price) AS proceeds, sum(removed) AS cost_of_sold,
+       sum(sold * price) - sum(removed) AS realized_gain
+FROM (SELECT r.portfolio_key, r.asset_key, o.transaction_type, o.price,
+             coalesce(lag(r.q) OVER w, 0.0) - r.q AS sold,
+             coalesce(lag(r.c) OVER w, 0.0) - r.c AS removed
+      FROM replay r JOIN ordered_tx o USING (portfolio_key, asset_key, seq)
+      WINDOW w AS (PARTITION BY r.portfolio_key, r.asset_key ORDER BY r.seq)) x
+JOIN dim_portfolios p USING (portfolio_key) JOIN dim_assets a USING (asset_key)
+WHERE transaction_type = 'SELL' AND sold > 0
+GROUP BY p.portfolio_name, a.ticker"""
+
 EXPAND_POSITIONS = _HOLDING_BASE + """
 SELECT p.portfolio_name, a.ticker, x.date, x.quantity, x.cost_basis
 FROM expanded x JOIN dim_portfolios p USING (portfolio_key) JOIN dim_assets a USING (asset_key)"""
@@ -530,6 +543,7 @@ STATEMENTS = {
     "asset_log_returns": ASSET_LOG_RETURNS,
     "average_cost": AVERAGE_COST,
     "running_quantity": RUNNING_QUANTITY,
+    "realized_gains": REALIZED_GAINS,
     "expand_positions": EXPAND_POSITIONS,
     "asof_prices": ASOF_PRICES,
     "fact_portfolio_holdings": FACT_PORTFOLIO_HOLDINGS,

@@ -73,3 +73,15 @@ def test_replay_keeps_unit_cost_on_partial_sale(spark):
     assert by_id["3"] == (15.0, 225.0)
     assert by_id["4"] == (0.0, 0.0)
     assert by_id["7"] == (3.0, 66.0)
+
+
+def test_realized_gains_at_average_cost(spark):
+    from foliolake.operators import positions
+    wh = _warehouse(spark)
+    row = positions.realized_gains(wh.replayed_trades).collect()[0]
+    # Sales: 5 at 30 (unit cost 15), an oversale selling the 15 held at 18, 1 at 23 (unit 22).
+    assert row.sales == 3
+    assert row.sold_quantity == 21.0
+    assert row.proceeds == 443.0
+    assert row.cost_of_sold == 322.0
+    assert row.realized_gain == 121.0

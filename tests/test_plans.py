@@ -11,10 +11,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_holdings_plan_has_one_python_stage_and_no_cartesian(spark, data_root):
+def test_replay_is_the_one_python_stage(spark, data_root):
     wh = PortfolioWarehouse.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    assert _plan(wh.replayed_trades).count("MapInPandas") == 1
     plan = _plan(wh.fact_portfolio_holdings)
-    assert plan.count("MapInPandas") == 1
+    assert "MapInPandas" not in plan
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
 
