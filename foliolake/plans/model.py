@@ -2,8 +2,8 @@
 
 ``PortfolioWarehouse`` wires the operators together once: each derived table is
 built on first use and reused.  A table asked for by name is returned lazily.
-When other tables are built on it, they read a checkpointed copy instead
-(``checkpoint()`` into ``spark.checkpoint.dir``): this cuts the lineage, so
+When other tables are built on it, they read a copy written once as Parquet
+under ``spark.checkpoint.dir``: this cuts the lineage, so
 shared sub-plans such as the dimensions, the price fact and the trade replay
 run once instead of once per use, and a lost executor recomputes from the
 checkpoint rather than from the raw feeds.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foliolake.operators import cleaning, dimensions, facts, positions, quality, reports, risk
 from foliolake.sources import schemas
-from foliolake.session import checkpoint_root
+from foliolake.session import stage_table
 from foliolake.sources.feeds import Feeds
 
 
@@ -61,11 +61,11 @@ class PortfolioWarehouse:
         return self
 
     def staged(self, name: str) -> DataFrame:
-        """Table ``name`` as an input of later steps: checkpointed once, then reused."""
+        """Table ``name`` as an input of later steps: written once under the
+        checkpoint folder, then read back wherever it is used."""
         stages = self.__dict__.setdefault("_stages", {})
         if name not in stages:
-            checkpoint_root(self.spark)
-            stages[name] = getattr(self, name).checkpoint(eager=True)
+            stages[name] = stage_table(getattr(self, name), name)
         return stages[name]
 
     # --- cleaning -------------------------------------------------------------
@@ -129,8 +129,7 @@ class PortfolioWarehouse:
     @cached_property
     def _calendar(self) -> tuple[DataFrame, int]:
         indexed, days = dimensions.calendar_index(self.staged("dim_dates"))
-        checkpoint_root(self.spark)
-        return indexed.checkpoint(eager=True), days
+        return stage_table(indexed, "calendar"), days
 
     @property
     def calendar(self) -> DataFrame:

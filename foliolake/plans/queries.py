@@ -9,11 +9,12 @@ quarantine) write under the session's warehouse folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.operators import cleaning, orders, quality, reports, risk
+from foliolake.operators import cleaning, orders, positions, quality, reports, risk
 from foliolake.plans import refresh as refresh_jobs
+from foliolake.plans.incremental import PriceMerge, TradeMerge
 from foliolake.plans.model import PortfolioWarehouse
 from foliolake.plans.sql_api import register_views, sql_query as run_sql, statement
 from foliolake.session import warehouse_root
@@ -231,7 +232,6 @@ def average_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def realized_gains(spark: SparkSession, folder: str) -> DataFrame:
     """Realized gain of each position from its sales at average cost."""
-    from foliolake.operators import positions
     wh = _wh(spark, folder)
     gains = positions.realized_gains(wh.staged("replayed_trades"))
     return wh._with_names(gains).select("portfolio_name", "ticker", "sales", "sold_quantity",
@@ -277,14 +277,12 @@ def benchmark_series(spark: SparkSession, folder: str, ticker: str = "BMKX") ->
 
 
 def asset_returns(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import Window
     w = Window.partitionBy("ticker").orderBy("date")
     return _wh(spark, folder).clean_prices.select(
         "ticker", "date", "close_price", risk.simple_return("close_price", w).alias("daily_return"))
 
 
 def asset_log_returns(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import Window
     w = Window.partitionBy("ticker").orderBy("date")
     return _wh(spark, folder).clean_prices.select(
         "ticker", "date", "close_price", risk.log_return("close_price", w).alias("log_return"))
@@ -498,7 +496,6 @@ def upsert_daily_prices(spark: SparkSession, folder: str, days_per_batch: int =
 
     Resumes after the last applied batch; returns the maintained table.
     """
-    from foliolake.plans.incremental import PriceMerge
     f = _wh(spark, folder).feeds
     merge = PriceMerge(_store(spark), f.asset_params)
     merge.run(f.price_feed, days_per_batch=days_per_batch)
@@ -507,7 +504,6 @@ def upsert_daily_prices(spark: SparkSession, folder: str, days_per_batch: int =
 
 def upsert_trades(spark: SparkSession, folder: str, days_per_batch: int = 92) -> DataFrame:
     """Apply the trade feed in arrival-day batches to the stored trade table."""
-    from foliolake.plans.incremental import TradeMerge
     merge = TradeMerge(_store(spark))
     merge.run(_wh(spark, folder).feeds.trade_feed, days_per_batch=days_per_batch)
     return merge.table()

@@ -559,3 +559,163 @@ STATEMENTS = {
     "portfolio_trade_summary": PORTFOLIO_TRADE_SUMMARY,
     "trade_value_by_sector": TRADE_VALUE_BY_SECTOR,
 }
+
+
+def _risk_column(*cols: str) -> str:
+    return _STATS_BASE + f"""
+SELECT p.portfolio_name, {', '.join('s.' + c for c in cols)}
+FROM stats s JOIN dim_portfolios p USING (portfolio_key)"""
+
+
+ROI = _STATS_BASE + """
+SELECT p.portfolio_name, s.current_value, s.total_cost,
+       CASE WHEN s.total_cost > 0 THEN (s.current_value - s.total_cost) / s.total_cost
+            ELSE 0.0 END AS roi
+FROM stats s JOIN dim_portfolios p USING (portfolio_key)"""
+
+_SERIES_VIEW = _SERIES_BASE + """
+SELECT p.portfolio_name, r.date, @cols
+FROM rseries r JOIN dim_portfolios p USING (portfolio_key)"""
+
+ALIGN_BENCHMARK = _SERIES_VIEW.replace("@cols", "r.portfolio_value, r.total_cost, r.benchmark_price")
+PORTFOLIO_RETURNS = _SERIES_VIEW.replace("@cols", "r.portfolio_return, r.benchmark_return")
+DRAWDOWN_SERIES = _SERIES_VIEW.replace("@cols", "r.drawdown, r.drawdown * 100 AS drawdown_pct")
+CUMULATIVE_RETURNS = _SERIES_BASE + """
+SELECT p.portfolio_name, r.date,
+       (r.portfolio_value / first_value(r.portfolio_value) OVER w - 1) * 100
+           AS portfolio_cumulative_pct,
+       (r.benchmark_price / first_value(r.benchmark_price) OVER w - 1) * 100
+           AS benchmark_cumulative_pct
+FROM rseries r JOIN dim_portfolios p USING (portfolio_key)
+WINDOW w AS (PARTITION BY r.portfolio_key ORDER BY r.date)"""
+
+RATE_METRICS = _STATS_BASE + """
+SELECT p.portfolio_name,
+       CASE WHEN (CASE WHEN s.total_cost > 0 THEN (s.current_value - s.total_cost) / s.total_cost
+                       ELSE 0.0 END) >= 0 THEN 'success' ELSE 'danger' END AS roi_band,
+       CASE WHEN s.sharpe_ratio >= 1.5 THEN 'success' WHEN s.sharpe_ratio >= 1.0 THEN 'warning'
+            ELSE 'danger' END AS sharpe_band,
+       CASE WHEN s.sortino_ratio >= 1.5 THEN 'success' WHEN s.sortino_ratio >= 1.0 THEN 'warning'
+            ELSE 'danger' END AS sortino_band,
+       CASE WHEN abs(s.beta - 1) < 0.2 THEN 'success' ELSE 'info' END AS beta_band
+FROM stats s JOIN dim_portfolios p USING (portfolio_key)"""
+
+MONTHLY_PORTFOLIO_RETURNS = _SERIES_BASE + """
+SELECT portfolio_name, year, month, month_end_date, month_end_value, days,
+       month_end_value / lag(month_end_value) OVER (PARTITION BY portfolio_name
+                                                    ORDER BY year, month) - 1 AS monthly_return
+FROM (SELECT p.portfolio_name, CAST(year(v.date) AS INT) AS year,
+             CAST(month(v.date) AS INT) AS month, max(v.date) AS month_end_date,
+             arg_max(v.portfolio_value, v.date) AS month_end_value, count(*) AS days
+      FROM pvalues v JOIN dim_portfolios p USING (portfolio_key)
+      GROUP BY ALL) m"""
+
+SECTOR_ALLOCATION = _HOLDING_BASE + """
+SELECT portfolio_name, asset_class, sector, count(*) AS positions,
+       sum(market_value) AS market_value, sum(weight) AS weight
+FROM (SELECT p.portfolio_name, a.asset_class, a.sector, h.market_value,
+             h.market_value / sum(h.market_value) OVER (PARTITION BY h.portfolio_key) AS weight
+      FROM holdings h JOIN dim_portfolios p USING (portfolio_key)
+      JOIN dim_assets a USING (asset_key)
+      WHERE h.date_key = (SELECT date_key FROM dim_dates ORDER BY date_string DESC LIMIT 1)) x
+GROUP BY portfolio_name, asset_class, sector"""
+
+LIST_PORTFOLIOS = "SELECT portfolio_name FROM portfolio_register"
+
+PROVIDER_QUALITY_SUMMARY = _PRICE_BASE + """,
+rejected AS (
+    SELECT provider, reason FROM price_classes WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT provider, 'superseded' FROM price_ranks WHERE rn > 1
+)
+SELECT d.provider, d.rows, d.rows - coalesce(r.total, 0) AS kept,
+       coalesce(r.bad_date, 0) AS bad_date, coalesce(r.missing_close, 0) AS missing_close,
+       coalesce(r.non_positive_close, 0) AS non_positive_close,
+       coalesce(r.outlier, 0) AS outlier, coalesce(r.superseded, 0) AS superseded
+FROM (SELECT provider, count(*) AS rows FROM price_feed GROUP BY provider) d
+LEFT JOIN (SELECT provider, count(*) AS total,
+                  count(*) FILTER (WHERE reason = 'bad_date') AS bad_date,
+                  count(*) FILTER (WHERE reason = 'missing_close') AS missing_close,
+                  count(*) FILTER (WHERE reason = 'non_positive_close') AS non_positive_close,
+                  count(*) FILTER (WHERE reason = 'outlier') AS outlier,
+                  count(*) FILTER (WHERE reason = 'superseded') AS superseded
+           FROM rejected GROUP BY provider) r
+       ON d.provider IS NOT DISTINCT FROM r.provider"""
+
+TAG_PROVIDER = _with(DIMS) + """
+SELECT f.ticker, f.date, CASE WHEN isnan(f.close_price) THEN NULL ELSE f.close_price END AS close_price,
+       CASE WHEN isnan(f.volume) THEN NULL ELSE f.volume END AS volume,
+       coalesce(f.provider, CASE WHEN a.ticker IS NULL THEN 'Flatfile Drop'
+                                 WHEN f.ticker = 'BMKX' THEN 'Meridian Market Feed'
+                                 WHEN a.asset_class = 'Cryptocurrency' THEN 'Coinvault Exchange API'
+                                 ELSE 'Quoteline Data' END) AS provider,
+       timezone('UTC', f.received_at) AS received_at
+FROM price_feed f LEFT JOIN dim_assets a ON f.ticker = a.ticker"""
+
+RECORD_RUN = """
+SELECT run_id, timezone('UTC', start_time) AS start_time, timezone('UTC', end_time) AS end_time,
+       status, records_processed, logs
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id
+                                   ORDER BY logged_at DESC, end_time IS NULL,
+                                            records_processed DESC NULLS LAST,
+                                            status ASC NULLS LAST, end_time DESC NULLS LAST,
+                                            start_time ASC NULLS LAST, logs ASC NULLS LAST) AS rn
+      FROM run_log) r
+WHERE rn = 1"""
+
+FACT_ROW_COUNTS = _HOLDING_BASE + """
+SELECT 'fact_transactions' AS table_name, (SELECT count(*) FROM fact_tx) AS row_count
+UNION ALL SELECT 'fact_daily_prices', (SELECT count(*) FROM fact_px)
+UNION ALL SELECT 'fact_portfolio_holdings', (SELECT count(*) FROM holdings)"""
+
+PRICE_GAP_DAYS = _FACT_BASE + """,
+priced AS (SELECT ticker, date, lead(date) OVER (PARTITION BY ticker ORDER BY date) AS next_date
+           FROM fact_px),
+gaps AS (SELECT ticker, date AS gap_start, next_date AS gap_end,
+                CAST(next_date - date AS INT) AS gap_days,
+                row_number() OVER (PARTITION BY ticker ORDER BY next_date - date DESC, date) AS rk
+         FROM priced WHERE next_date IS NOT NULL)
+SELECT c.ticker, c.first_date, c.last_date, c.price_days,
+       coalesce(g.gap_days, 0) AS longest_gap_days, g.gap_start, g.gap_end
+FROM (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS price_days
+      FROM fact_px GROUP BY ticker) c
+LEFT JOIN gaps g ON c.ticker = g.ticker AND g.rk = 1"""
+
+MONTHLY_RETURN_RANK = _FACT_BASE + """,
+mc AS (SELECT ticker, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month,
+              arg_max(close_price, date) AS month_close
+       FROM fact_px GROUP BY ALL),
+mr AS (SELECT ticker, year, month,
+              month_close / lag(month_close) OVER (PARTITION BY ticker ORDER BY year, month) - 1
+                  AS monthly_return
+       FROM mc)
+SELECT m.year, m.month, a.asset_class, m.ticker, m.monthly_return,
+       CAST(rank() OVER (PARTITION BY m.year, m.month, a.asset_class
+                         ORDER BY m.monthly_return DESC) AS INT) AS rank
+FROM mr m JOIN dim_assets a ON m.ticker = a.ticker
+WHERE m.monthly_return IS NOT NULL"""
+
+STATEMENTS.update({
+    "roi": ROI,
+    "volatility": _risk_column("volatility_annual"),
+    "sharpe_ratio": _risk_column("sharpe_ratio"),
+    "sortino_ratio": _risk_column("sortino_ratio"),
+    "historical_var": _risk_column("historical_var_daily"),
+    "parametric_var": _risk_column("parametric_var_daily"),
+    "max_drawdown": _risk_column("max_drawdown"),
+    "beta": _risk_column("beta"),
+    "align_benchmark": ALIGN_BENCHMARK,
+    "portfolio_returns": PORTFOLIO_RETURNS,
+    "drawdown_series": DRAWDOWN_SERIES,
+    "cumulative_returns": CUMULATIVE_RETURNS,
+    "rate_metrics": RATE_METRICS,
+    "monthly_portfolio_returns": MONTHLY_PORTFOLIO_RETURNS,
+    "sector_allocation": SECTOR_ALLOCATION,
+    "list_portfolios": LIST_PORTFOLIOS,
+    "provider_quality_summary": PROVIDER_QUALITY_SUMMARY,
+    "tag_provider": TAG_PROVIDER,
+    "record_run": RECORD_RUN,
+    "fact_row_counts": FACT_ROW_COUNTS,
+    "price_gap_days": PRICE_GAP_DAYS,
+    "monthly_return_rank": MONTHLY_RETURN_RANK,
+})

@@ -214,12 +214,11 @@ def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: WarehouseStore,
         log.append("appended five quality results")
         build_star_schema(store, wh)
         log.append("replaced four dimensions, the trade fact and the daily price fact")
-        holdings = _write_fact(store, "fact_portfolio_holdings", wh.fact_portfolio_holdings)
+        _write_fact(store, "fact_portfolio_holdings", wh.fact_portfolio_holdings)
         log.append("replaced the daily holdings fact")
         counts = _counts(store, DIMENSIONS + FACTS)
         facts_total = (counts.where(F.col("table_name").isin(*FACTS))
                              .agg(F.sum("row_count")).first()[0]) or 0
-        del holdings
         record_run(store, run_id, start, run_clock(), "SUCCESS", facts_total, "\n".join(log))
         return counts.select(F.lit(run_id).alias("run_id"), "table_name",
                              F.col("row_count").cast("bigint").alias("row_count"))

@@ -72,3 +72,17 @@ def join_path(root: str, *parts: str) -> str:
 def fresh_run_folder(root: str, prefix: str) -> str:
     """A new, unused sub-folder name for one run's private files."""
     return join_path(root, f"{prefix}-{os.urandom(6).hex()}")
+
+
+def stage_table(df, label: str, root: str | None = None):
+    """Write ``df`` as Parquet in a new folder under ``root`` (default: the
+    session's checkpoint folder) and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but stores columnar, compressed
+    files, which are faster to write and to scan than serialized rows.
+    """
+    spark = df.sparkSession
+    base = root or join_path(checkpoint_root(spark), "foliolake-stages")
+    path = fresh_run_folder(base, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

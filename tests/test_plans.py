@@ -23,7 +23,9 @@ def test_replay_is_the_one_python_stage(spark, data_root):
 def test_scans_read_only_needed_columns(spark, data_root):
     wh = PortfolioWarehouse.from_folder(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(wh.quality_report)
-    assert "received_at" not in plan.split("trade_feed")[0] or "ReadSchema" in plan
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert schemas
+    assert not any("received_at" in s or "provider" in s for s in schemas)
 
 
 def test_clean_prices_limits_per_key_before_the_shuffle(spark, data_root):
