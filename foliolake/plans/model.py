@@ -2,11 +2,12 @@
 
 ``PortfolioWarehouse`` wires the operators together once: each derived table is
 built on first use and reused.  A table asked for by name is returned lazily.
-When other tables are built on it, they read a copy written once as Parquet
-under ``spark.checkpoint.dir``: this cuts the lineage, so
-shared sub-plans such as the dimensions, the price fact and the trade replay
-run once instead of once per use, and a lost executor recomputes from the
-checkpoint rather than from the raw feeds.
+Tables that several later steps share and that are costly to recompute (the
+date dimension, whose lineage scans both feeds; the price fact; the trade
+replay; valued positions; the risk series) are written once as Parquet under
+``spark.checkpoint.dir`` and read back where they are used.  That cuts the
+lineage, so those sub-plans run once instead of once per use, and a lost
+executor recomputes from the written copy rather than from the raw feeds.
 """
 
 from __future__ import annotations
@@ -143,38 +144,38 @@ class PortfolioWarehouse:
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        return facts.fact_transactions(self.staged("clean_trades"), self.staged("dim_portfolios"),
-                                       self.staged("dim_assets"), self.staged("dim_dates"),
-                                       self.staged("dim_providers"))
+        return facts.fact_transactions(self.clean_trades, self.dim_portfolios,
+                                       self.dim_assets, self.staged("dim_dates"),
+                                       self.dim_providers)
 
     @cached_property
     def fact_daily_prices(self) -> DataFrame:
-        return facts.fact_daily_prices(self.staged("clean_prices"), self.staged("dim_assets"),
-                                       self.staged("dim_dates"), self.staged("dim_providers"))
+        return facts.fact_daily_prices(self.clean_prices, self.dim_assets,
+                                       self.staged("dim_dates"), self.dim_providers)
 
     @cached_property
     def denormalized_prices(self) -> DataFrame:
-        return facts.denormalized_prices(self.staged("fact_daily_prices"), self.staged("dim_assets"),
-                                         self.staged("dim_dates"), self.staged("dim_providers"))
+        return facts.denormalized_prices(self.staged("fact_daily_prices"), self.dim_assets,
+                                         self.staged("dim_dates"), self.dim_providers)
 
     @cached_property
     def denormalized_trades(self) -> DataFrame:
-        return facts.denormalized_trades(self.staged("fact_transactions"),
-                                         self.staged("dim_portfolios"), self.staged("dim_assets"),
-                                         self.staged("dim_dates"), self.staged("dim_providers"))
+        return facts.denormalized_trades(self.fact_transactions,
+                                         self.dim_portfolios, self.dim_assets,
+                                         self.staged("dim_dates"), self.dim_providers)
 
     # --- positions ------------------------------------------------------------
 
     @cached_property
     def replayed_trades(self) -> DataFrame:
-        trades = self.staged("fact_transactions").join(
+        trades = self.fact_transactions.join(
             self.staged("dim_dates").select("date_key", "date"), "date_key")
         return positions.replay_trades(trades)
 
     def _with_names(self, df: DataFrame) -> DataFrame:
-        return (df.join(self.staged("dim_portfolios").select("portfolio_key", "portfolio_name"),
+        return (df.join(self.dim_portfolios.select("portfolio_key", "portfolio_name"),
                         "portfolio_key")
-                  .join(self.staged("dim_assets").select("asset_key", "ticker"), "asset_key"))
+                  .join(self.dim_assets.select("asset_key", "ticker"), "asset_key"))
 
     @cached_property
     def average_cost(self) -> DataFrame:
@@ -198,7 +199,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def asof_price_grid(self) -> DataFrame:
-        fallback = (self.staged("dim_assets").select("asset_key", "ticker")
+        fallback = (self.dim_assets.select("asset_key", "ticker")
                         .join(self.feeds.asset_params.select("ticker", "initial_price"), "ticker")
                         .select("asset_key", "initial_price"))
         return positions.asof_prices(self.staged("fact_daily_prices"), self.calendar,
@@ -207,7 +208,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def asof_prices(self) -> DataFrame:
-        return (self.asof_price_grid.join(self.staged("dim_assets").select("asset_key", "ticker"),
+        return (self.asof_price_grid.join(self.dim_assets.select("asset_key", "ticker"),
                                           "asset_key")
                     .select("ticker", "date", "price", "price_date"))
 
@@ -222,7 +223,7 @@ class PortfolioWarehouse:
     # --- series and risk ------------------------------------------------------
 
     def _portfolio_names(self, df: DataFrame) -> DataFrame:
-        return df.join(self.staged("dim_portfolios").select("portfolio_key", "portfolio_name"),
+        return df.join(self.dim_portfolios.select("portfolio_key", "portfolio_name"),
                        "portfolio_key")
 
     @cached_property
@@ -235,7 +236,7 @@ class PortfolioWarehouse:
             "portfolio_name", "date", "portfolio_value", "total_cost")
 
     def benchmark_series_for(self, ticker: str) -> DataFrame:
-        asset = self.staged("dim_assets").where(F.col("ticker") == F.lit(ticker)).select("asset_key")
+        asset = self.dim_assets.where(F.col("ticker") == F.lit(ticker)).select("asset_key")
         return (self.staged("fact_daily_prices").join(asset, "asset_key")
                     .join(self.staged("dim_dates").select("date_key", "date"), "date_key")
                     .select("date", F.col("close_price").alias("benchmark_price")))
@@ -271,7 +272,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def asset_risk_series(self) -> DataFrame:
-        prices = self.staged("denormalized_prices").select(
+        prices = self.denormalized_prices.select(
             "ticker", "date", F.col("close_price").alias("portfolio_value"))
         aligned = risk.align_benchmark(prices, self.benchmark_series, "ticker")
         return risk.risk_series(aligned, "ticker")
@@ -291,12 +292,12 @@ class PortfolioWarehouse:
 
     @cached_property
     def last_holdings(self) -> DataFrame:
-        return reports.on_last_date(self.staged("fact_portfolio_holdings"), self.staged("dim_dates"))
+        return reports.on_last_date(self.fact_portfolio_holdings, self.staged("dim_dates"))
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return reports.allocation(self.last_holdings, self.staged("dim_portfolios"),
-                                  self.staged("dim_assets"))
+        return reports.allocation(self.last_holdings, self.dim_portfolios,
+                                  self.dim_assets)
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table by name, with its declared columns."""
