@@ -429,8 +429,9 @@ def preview_table(spark: SparkSession, folder: str, table: str = "dim_assets",
 
 
 def _stored_sql(spark: SparkSession, folder: str, name: str, args: dict | None = None) -> DataFrame:
-    register_views(_wh(spark, folder))
-    return run_sql(spark, statement(name), args)
+    text = statement(name)
+    register_views(_wh(spark, folder), text)
+    return run_sql(spark, text, args)
 
 
 def trade_value_by_sector(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,9 +449,9 @@ def price_gap_days(spark: SparkSession, folder: str) -> DataFrame:
 def sql_query(spark: SparkSession, folder: str, text: str | None = None,
               args: dict | None = None) -> DataFrame:
     """User SQL over the warehouse views; by default a parameterised value report."""
-    register_views(_wh(spark, folder))
     if text is None:
         text, args = statement("portfolio_value_since"), {"since_year": 2024}
+    register_views(_wh(spark, folder), text)
     return run_sql(spark, text, args)
 
 
