@@ -719,3 +719,38 @@ STATEMENTS.update({
     "price_gap_days": PRICE_GAP_DAYS,
     "monthly_return_rank": MONTHLY_RETURN_RANK,
 })
+
+
+_LEVELS = [0.90, 0.91, 0.92, 0.93, 0.94, 0.95, 0.96, 0.97, 0.98, 0.99]
+
+VAR_BY_CONFIDENCE = _SERIES_BASE + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT p.portfolio_name, CAST({c!r} AS DOUBLE) AS confidence,
+       quantile_cont(r.portfolio_return, {1 - c!r}) AS historical_var_daily,
+       avg(r.portfolio_return) + {NormalDist().inv_cdf(1 - c)!r} * stddev_samp(r.portfolio_return)
+           AS parametric_var_daily
+FROM rseries r JOIN dim_portfolios p USING (portfolio_key)
+GROUP BY p.portfolio_name""" for c in _LEVELS)
+
+RETURN_HISTOGRAM = _STATS_BASE + """,
+ranged AS (
+    SELECT portfolio_key, portfolio_return AS r,
+           min(portfolio_return) OVER (PARTITION BY portfolio_key) AS lo,
+           max(portfolio_return) OVER (PARTITION BY portfolio_key) AS hi
+    FROM rseries
+),
+binned AS (
+    SELECT portfolio_key, lo, (hi - lo) / 50 AS width,
+           CASE WHEN hi = lo THEN 1
+                ELSE CAST(least(floor((r - lo) / ((hi - lo) / 50)) + 1, 50) AS INT) END AS bin
+    FROM ranged
+)
+SELECT p.portfolio_name, b.bin, any_value(b.lo) + (b.bin - 1) * any_value(b.width) AS bin_low,
+       any_value(b.lo) + b.bin * any_value(b.width) AS bin_high, count(*) AS count,
+       any_value(s.historical_var_daily) AS historical_var_daily
+FROM binned b JOIN stats s USING (portfolio_key) JOIN dim_portfolios p USING (portfolio_key)
+GROUP BY p.portfolio_name, b.bin"""
+
+STATEMENTS.update({
+    "var_by_confidence": VAR_BY_CONFIDENCE,
+    "return_histogram": RETURN_HISTOGRAM,
+})
