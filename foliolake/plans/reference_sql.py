@@ -754,3 +754,35 @@ STATEMENTS.update({
     "var_by_confidence": VAR_BY_CONFIDENCE,
     "return_histogram": RETURN_HISTOGRAM,
 })
+
+
+ASSET_RISK_SUMMARY = _FACT_BASE + f""",
+abench AS (SELECT date, close_price AS benchmark_price FROM fact_px WHERE ticker = 'BMKX'),
+aseries AS (
+    SELECT f.ticker, f.date, f.close_price AS v, b.benchmark_price
+    FROM fact_px f JOIN abench b ON f.date = b.date
+),
+areturns AS (
+    SELECT ticker,
+           coalesce(v / lag(v) OVER w - 1, 0) AS r,
+           coalesce(benchmark_price / lag(benchmark_price) OVER w - 1, 0) AS b,
+           (v - max(v) OVER wr) / max(v) OVER wr AS drawdown
+    FROM aseries
+    WINDOW w AS (PARTITION BY ticker ORDER BY date),
+           wr AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, count(*) AS aligned_days,
+       stddev_samp(r) * {_ANN!r} AS volatility_annual,
+       CASE WHEN stddev_samp(r) > 0 THEN avg(r - {_RF!r}) / stddev_samp(r) * {_ANN!r}
+            ELSE 0.0 END AS sharpe_ratio,
+       CASE WHEN count(CASE WHEN r < {_RF!r} THEN 1 END) >= 2
+             AND stddev_samp(CASE WHEN r < {_RF!r} THEN r - {_RF!r} END) > 0
+            THEN avg(r - {_RF!r}) / stddev_samp(CASE WHEN r < {_RF!r} THEN r - {_RF!r} END)
+                 * {_ANN!r}
+            ELSE 0.0 END AS sortino_ratio,
+       quantile_cont(r, 0.05) AS historical_var_daily,
+       min(drawdown) AS max_drawdown,
+       CASE WHEN var_samp(b) > 0 THEN covar_samp(r, b) / var_samp(b) ELSE 1.0 END AS beta
+FROM areturns GROUP BY ticker"""
+
+STATEMENTS["asset_risk_summary"] = ASSET_RISK_SUMMARY
