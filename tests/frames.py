@@ -1,4 +1,4 @@
-"""Small feed tables built inside the tests."""
+"""Small feed tables built inside the tests; every row here is made up for the tests."""
 
 from __future__ import annotations
 
