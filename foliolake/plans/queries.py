@@ -78,58 +78,71 @@ def approx_ticker_medians(spark: SparkSession, folder: str) -> DataFrame:
 # --- quality ---------------------------------------------------------------------------
 
 def check_missing_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule null_check: raw price rows whose close is missing."""
     return quality.check_missing_close(_wh(spark, folder).feeds.price_feed)
 
 
 def check_negative_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule non_negative_price_check: raw price rows with a negative close."""
     return quality.check_negative_close(_wh(spark, folder).feeds.price_feed)
 
 
 def check_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, raw closes above three times its median close."""
     return _wh(spark, folder).price_outliers
 
 
 def check_trade_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule positive_quantity_check: raw trades whose quantity is not positive."""
     return quality.check_trade_quantity(_wh(spark, folder).feeds.trade_feed)
 
 
 def check_missing_trade_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule price_null_check: raw trades whose price is missing."""
     return quality.check_missing_trade_price(_wh(spark, folder).feeds.trade_feed)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The five feed quality rules as one table."""
     return _wh(spark, folder).quality_report
 
 
 def duplicate_trade_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids delivered more than once, with their distinct versions."""
     return quality.duplicate_trade_ids(_wh(spark, folder).feeds.raw_trade_feed)
 
 
 def duplicate_price_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker and date texts delivered more than once, with distinct closes."""
     return quality.duplicate_price_keys(_wh(spark, folder).feeds.price_feed)
 
 
 def orphan_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean prices the price fact would drop for an unknown asset or provider."""
     wh = _wh(spark, folder)
     return quality.orphan_prices(wh.clean_prices, wh.feeds.asset_feed, wh.feeds.provider_register)
 
 
 def orphan_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trades the trade fact would drop for an unknown reference."""
     wh = _wh(spark, folder)
     return quality.orphan_trades(wh.clean_trades, wh.feeds.portfolio_register, wh.feeds.asset_feed,
                                  wh.feeds.provider_register, wh.dim_dates)
 
 
 def provider_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows delivered, kept and rejected by reason, per price provider."""
     wh = _wh(spark, folder)
     return reports.provider_quality_summary(wh.feeds.price_feed, wh.rejected_prices)
 
 
 def quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly checks, failures and runs per quality rule."""
     return reports.quality_trend(_wh(spark, folder).feeds.quality_log)
 
 
 def recent_quality_results(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The newest quality results, newest first."""
     return reports.recent_quality_results(_wh(spark, folder).feeds.quality_log, n)
 
 
@@ -154,46 +167,57 @@ def _stage(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stage_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the price staging table from the raw feed; returns it."""
     return _stage(spark, folder, "stg_raw_prices")
 
 
 def stage_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the trade staging table from the raw feed; returns it."""
     return _stage(spark, folder, "stg_raw_transactions")
 
 
 def stage_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the asset staging table from the raw master; returns it."""
     return _stage(spark, folder, "stg_raw_assets")
 
 
 def dim_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Asset dimension: first delivery per ticker, keyed by ticker order."""
     return _wh(spark, folder).dim_assets
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension over every observed ISO date text."""
     return _wh(spark, folder).dim_dates
 
 
 def dim_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio dimension from the register, keyed by name order."""
     return _wh(spark, folder).dim_portfolios
 
 
 def dim_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Provider dimension from the register, keyed by name order."""
     return _wh(spark, folder).dim_providers
 
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade fact: clean trades keyed by the four dimensions."""
     return _wh(spark, folder).fact_transactions
 
 
 def fact_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily price fact with the simple return over surviving days."""
     return _wh(spark, folder).fact_daily_prices
 
 
 def denormalized_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fact joined back to ticker, date and provider names."""
     return _wh(spark, folder).denormalized_prices
 
 
 def denormalized_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade fact joined back to portfolio, ticker, date and provider names."""
     return _wh(spark, folder).denormalized_trades
 
 
@@ -207,10 +231,12 @@ def fact_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four dimensions and the two transactional facts; returns counts."""
     return refresh_jobs.build_star_schema(_store(spark), _wh(spark, folder))
 
 
 def refresh_warehouse(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Full refresh with staging, quality log, star schema, holdings and run record."""
     wh = _wh(spark, folder)
     return refresh_jobs.refresh_warehouse(spark, wh.feeds, _store(spark), run_id)
 
@@ -223,10 +249,12 @@ def record_run(spark: SparkSession, folder: str) -> DataFrame:
 # --- positions ---------------------------------------------------------------------------
 
 def running_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Open quantity of each position after every trade."""
     return _wh(spark, folder).running_quantity
 
 
 def average_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity and average-cost total after every trade."""
     return _wh(spark, folder).average_cost
 
 
@@ -239,33 +267,40 @@ def realized_gains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each open position's quantity and cost on every calendar day."""
     return _wh(spark, folder).expand_positions
 
 
 def asof_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Valuation price of every priced asset on every calendar day."""
     return _wh(spark, folder).asof_prices
 
 
 def fact_portfolio_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily holdings fact: open positions valued at the as-of price."""
     return _wh(spark, folder).fact_portfolio_holdings
 
 
 def holdings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Open positions on the last date, largest value first."""
     wh = _wh(spark, folder)
     return reports.holdings_snapshot(wh.last_holdings, wh.dim_portfolios, wh.dim_assets)
 
 
 def allocation(spark: SparkSession, folder: str, portfolio: str | None = None) -> DataFrame:
+    """Market value and weight of each asset per portfolio on the last date."""
     df = _wh(spark, folder).allocation
     return df if portfolio is None else df.where(F.col("portfolio_name") == portfolio)
 
 
 def sector_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Allocation summed by asset class and sector."""
     wh = _wh(spark, folder)
     return reports.sector_allocation(wh.allocation, wh.dim_assets)
 
 
 def stale_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings valued with a carried-forward or fallback price."""
     wh = _wh(spark, folder)
     return reports.stale_valuations(wh.valued_positions, wh.dim_portfolios, wh.dim_assets)
 
@@ -273,53 +308,63 @@ def stale_valuations(spark: SparkSession, folder: str) -> DataFrame:
 # --- series and risk -------------------------------------------------------------------------
 
 def benchmark_series(spark: SparkSession, folder: str, ticker: str = "BMKX") -> DataFrame:
+    """Dated clean closes of the benchmark instrument."""
     return _wh(spark, folder).benchmark_series_for(ticker)
 
 
 def asset_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Simple daily return of every ticker over its clean closes."""
     w = Window.partitionBy("ticker").orderBy("date")
     return _wh(spark, folder).clean_prices.select(
         "ticker", "date", "close_price", risk.simple_return("close_price", w).alias("daily_return"))
 
 
 def asset_log_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Logarithmic daily return of every ticker over its clean closes."""
     w = Window.partitionBy("ticker").orderBy("date")
     return _wh(spark, folder).clean_prices.select(
         "ticker", "date", "close_price", risk.log_return("close_price", w).alias("log_return"))
 
 
 def portfolio_values(spark: SparkSession, folder: str, portfolio: str | None = None) -> DataFrame:
+    """Daily market value and total cost per portfolio."""
     df = _wh(spark, folder).portfolio_values
     return df if portfolio is None else df.where(F.col("portfolio_name") == portfolio)
 
 
 def align_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio values paired with the benchmark price of the same day."""
     return _wh(spark, folder).risk_series.select(
         "portfolio_name", "date", "portfolio_value", "total_cost", "benchmark_price")
 
 
 def portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily returns of portfolio value and benchmark over aligned days."""
     return _wh(spark, folder).risk_series.select(
         "portfolio_name", "date", "portfolio_return", "benchmark_return")
 
 
 def drawdown_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily drawdown of each portfolio from its running peak."""
     return _wh(spark, folder).risk_series.select(
         "portfolio_name", "date", "drawdown", (F.col("drawdown") * 100).alias("drawdown_pct"))
 
 
 def cumulative_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative percentage change of portfolio and benchmark."""
     return _wh(spark, folder).risk_series.select(
         "portfolio_name", "date", "portfolio_cumulative_pct", "benchmark_cumulative_pct")
 
 
 def risk_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily series behind the risk figures."""
     return _wh(spark, folder).risk_series.select(
         "portfolio_name", "date", "portfolio_value", "total_cost", "benchmark_price", "drawdown",
         "portfolio_return", "benchmark_return")
 
 
 def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline risk figures of every portfolio."""
     return _wh(spark, folder).risk_summary
 
 
@@ -328,6 +373,7 @@ def _summary_columns(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def roi(spark: SparkSession, folder: str) -> DataFrame:
+    """Value, cost and return on investment on each portfolio's last aligned day."""
     wh = _wh(spark, folder)
     return _named(wh, risk.roi(wh.risk_series_by_key)).select(
         "portfolio_name", "current_value", "total_cost", "roi")
@@ -340,30 +386,37 @@ def _statistic(spark: SparkSession, folder: str, column: str, **params) -> DataF
 
 
 def volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Annualized volatility of each portfolio's daily returns."""
     return _statistic(spark, folder, "volatility_annual")
 
 
 def sharpe_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Annualized Sharpe ratio of each portfolio."""
     return _statistic(spark, folder, "sharpe_ratio")
 
 
 def sortino_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Annualized Sortino ratio of each portfolio."""
     return _statistic(spark, folder, "sortino_ratio")
 
 
 def parametric_var(spark: SparkSession, folder: str, confidence: float = 0.95) -> DataFrame:
+    """Daily parametric value at risk under a normal model."""
     return _statistic(spark, folder, "parametric_var_daily", confidence=confidence)
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Deepest peak-to-trough fall of each portfolio."""
     return _statistic(spark, folder, "max_drawdown")
 
 
 def beta(spark: SparkSession, folder: str) -> DataFrame:
+    """Beta of each portfolio's returns against the benchmark's."""
     return _statistic(spark, folder, "beta")
 
 
 def historical_var(spark: SparkSession, folder: str, confidence: float = 0.95) -> DataFrame:
+    """Daily historical value at risk: an interpolated low quantile of returns."""
     wh = _wh(spark, folder)
     hist = risk.historical_var(wh.risk_series_by_key, "portfolio_key",
                                {"historical_var_daily": confidence})
@@ -371,27 +424,32 @@ def historical_var(spark: SparkSession, folder: str, confidence: float = 0.95) -
 
 
 def approx_historical_var(spark: SparkSession, folder: str, confidence: float = 0.95) -> DataFrame:
+    """Approximate daily historical value at risk within a rank bound."""
     wh = _wh(spark, folder)
     approx = risk.approx_historical_var(wh.risk_series_by_key, "portfolio_key", confidence)
     return _named(wh, approx).select("portfolio_name", "approx_var_daily")
 
 
 def var_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Historical and parametric VaR at confidence 0.90 to 0.99."""
     wh = _wh(spark, folder)
     return _named(wh, risk.var_by_confidence(wh.risk_series_by_key)).select(
         "portfolio_name", "confidence", "historical_var_daily", "parametric_var_daily")
 
 
 def asset_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk figures of each instrument's own price series."""
     return _wh(spark, folder).asset_risk_summary
 
 
 def rate_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic-light bands for return, Sharpe, Sortino and beta."""
     return reports.rate_metrics(_wh(spark, folder).risk_summary)
 
 
 def return_histogram(spark: SparkSession, folder: str, bins: int = 50,
                      confidence: float = 0.95) -> DataFrame:
+    """Daily returns in equal-width bins, with the historical VaR."""
     wh = _wh(spark, folder)
     series = wh.risk_series_by_key
     hist = risk.return_histogram(series, "portfolio_key", bins)
@@ -401,6 +459,7 @@ def return_histogram(spark: SparkSession, folder: str, bins: int = 50,
 
 
 def monthly_portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end value and monthly change per portfolio."""
     wh = _wh(spark, folder)
     monthly = risk.monthly_values(wh.portfolio_values_by_key)
     return _named(wh, monthly).select("portfolio_name", "year", "month", "month_end_date",
@@ -410,14 +469,17 @@ def monthly_portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports and SQL -------------------------------------------------------------------------
 
 def list_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """Names of the loaded portfolios."""
     return _wh(spark, folder).dim_portfolios.select("portfolio_name")
 
 
 def portfolio_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per portfolio trading activity by side, amounts and dates."""
     return reports.portfolio_trade_summary(_wh(spark, folder).denormalized_trades)
 
 
 def profile_table(spark: SparkSession, folder: str, table: str = "dim_assets") -> DataFrame:
+    """Columns, types, key flags and row count of a warehouse table."""
     wh = _wh(spark, folder)
     return reports.profile_table(wh.table(table), schemas.WAREHOUSE_TABLES[table],
                                  schemas.TABLE_KEYS.get(table))
@@ -425,6 +487,7 @@ def profile_table(spark: SparkSession, folder: str, table: str = "dim_assets") -
 
 def preview_table(spark: SparkSession, folder: str, table: str = "dim_assets",
                   n: int = 100) -> DataFrame:
+    """Up to n rows of a warehouse table for browsing."""
     return _wh(spark, folder).table(table).limit(n)
 
 
@@ -435,14 +498,17 @@ def _stored_sql(spark: SparkSession, folder: str, name: str, args: dict | None =
 
 
 def trade_value_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded amount and count by sector, year and side (SQL join report)."""
     return _stored_sql(spark, folder, "trade_value_by_sector")
 
 
 def monthly_return_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruments ranked by monthly return within asset class (SQL windows)."""
     return _stored_sql(spark, folder, "monthly_return_rank")
 
 
 def price_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Price coverage and longest gap per instrument (SQL common table expressions)."""
     return _stored_sql(spark, folder, "price_gap_days")
 
 
@@ -458,15 +524,18 @@ def sql_query(spark: SparkSession, folder: str, text: str | None = None,
 # --- orders and feeds ------------------------------------------------------------------------
 
 def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed orders as side and absolute size."""
     return orders.normalize_orders(_wh(spark, folder).feeds.order_feed)
 
 
 def price_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order priced at the same day's close, else the initial price."""
     f = _wh(spark, folder).feeds
     return orders.price_orders(f.order_feed, f.price_feed, f.asset_params)
 
 
 def number_trades(spark: SparkSession, folder: str, start: int = 10001) -> DataFrame:
+    """Normalized orders with consecutive trade ids in portfolio order."""
     return orders.number_trades(orders.normalize_orders(_wh(spark, folder).feeds.order_feed), start)
 
 
@@ -480,12 +549,14 @@ def orders_to_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combine_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered trade feed stacked with the trades derived from orders."""
     f = _wh(spark, folder).feeds
     derived = orders.orders_to_trades(f.order_feed, f.price_feed, f.asset_params)
     return orders.combine_feeds(f.raw_trade_feed, derived).select(*schemas.TRADE_FEED.names)
 
 
 def tag_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Price rows with a missing provider filled from the asset class."""
     wh = _wh(spark, folder)
     return orders.tag_provider(wh.feeds.price_feed, wh.dim_assets)
 
