@@ -140,10 +140,9 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
     """
     @F.pandas_udf("string")
     def cut(texts, hits):
-        return texts.combine(hits, lambda text, places: cut_words(text, places.tolist()))
+        return texts.combine(hits, lambda text, places: cut_words(text, places.tolist()) if len(places) else text)
 
     # The whole row travels as the id, so no join is needed to put it together again.
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
     found = find_benchmark(row, benchmark, "row", "text", **options)
-    clean = F.when(F.size("hit_words") > 0, cut("text", "hit_words")).otherwise(F.col("text"))
-    return found.select("row.*", clean.alias(text_col)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return found.select("row.*", cut("text", "hit_words").alias(text_col)).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -150,7 +150,7 @@ class Chunk:
         window, key, text = self.window[known], self.key[known], self.text[known]
         cut = np.flatnonzero((np.diff(window) != 1) | (key[1:] != key[:-1]) | (text[1:] != text[:-1])) + 1
         first = np.concatenate([[0], cut]).astype(np.int64) if len(window) else np.zeros(0, np.int64)
-        last = np.append(first[1:], len(window)) - 1
+        last = np.append(first[1:], len(window)) - 1 if len(window) else first
         return key[first], text[first], window[first], window[last]
 
 

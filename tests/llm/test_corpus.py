@@ -205,7 +205,7 @@ def test_merges_that_make_lower_ranks_come_first():
     rng = random.Random(3)
     for _ in range(300):
         text = "".join(rng.choice("abc") for _ in range(rng.randint(1, 30)))
-        assert pairs.merge([text.encode()])[0].tolist() == (library.encode_ordinary(text)), text
+        assert pairs.encode_pieces([text])[0].tolist() == library.encode_ordinary(text), text
 
 
 def test_encoding_of_a_table(docs, texts, empty):
