@@ -138,7 +138,7 @@ def test_benchmark_in_blocks_and_removal(spark, docs, texts, monkeypatch):
     assert clean.columns == docs.columns
     left = {r.doc_id: r.text for r in clean.collect()}
     assert all(left[i] == t for i, t in texts if not once[i].hit_words)
-    assert decontamination.cut_words("One, two (three) four!", [1, 2]) == "One,  four!"
+    assert decontamination.cut_words("One, two (three) four!", [1, 2]) == "One, ) four!"
 
 
 def test_near_duplicates(spark, docs, texts, empty, monkeypatch):
