@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 # Exact ISO calendar date text: four-digit year, two-digit month and day.
 ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Day numbers used inside packed keys count from this date.
-KEY_EPOCH = _dt.date(1900, 1, 1)
+# Day numbers used inside packed keys count from this date, so every valid date has one.
+KEY_EPOCH = "0001-01-01"
 
 
 def iso_date(text: Column | str) -> Column:
@@ -25,6 +24,12 @@ def iso_date(text: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def utc_day(moment: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone."""
+    c = F.col(moment) if isinstance(moment, str) else moment
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / 86_400_000_000).cast("int"))
+
+
 def date_key(d: Column | str) -> Column:
     """The yyyymmdd number of a date, e.g. 20240305."""
     c = F.col(d) if isinstance(d, str) else d
@@ -40,11 +45,12 @@ def packed_key(parts: list[tuple[Column, int]], what: str) -> Column:
     """Pack non-negative integers into one BIGINT, failing loudly on overflow.
 
     ``parts`` lists (value, bit width) from the most significant part down.  The
-    result is distinct for distinct inputs, unlike a hash.
+    result is distinct for distinct inputs, unlike a hash; with all 64 bits in use it
+    can be negative.
     """
     total = sum(bits for _, bits in parts)
-    if total > 63:
-        raise ValueError("packed key wider than 63 bits")
+    if total > 64:
+        raise ValueError("packed key wider than 64 bits")
     key = F.lit(0).cast("bigint")
     in_range = F.lit(True)
     for value, bits in parts:
@@ -56,8 +62,8 @@ def packed_key(parts: list[tuple[Column, int]], what: str) -> Column:
 
 
 def key_day(d: Column) -> Column:
-    """Days since 1900-01-01, the date part of packed keys."""
-    return F.datediff(d, F.lit(KEY_EPOCH))
+    """Days since 0001-01-01, the date part of packed keys (22 bits up to 9999-12-31)."""
+    return F.datediff(d, F.lit(KEY_EPOCH).cast("date"))
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column],

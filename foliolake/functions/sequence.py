@@ -1,10 +1,8 @@
 """Consecutive positions over a total order, without a single-task sort.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are cut into ordered buckets by boundaries sampled from the data;
-each bucket is numbered in parallel and shifted by the sizes of the buckets
-before it.  The positions are exact whatever boundaries are chosen, so the
-sample only affects balance, not results.
+``row_number()`` over an unpartitioned window moves every row into one task.  Here
+Spark's range partitioning cuts the rows into ordered parts, each part is numbered in
+parallel and shifted by the sizes of the parts before it.
 """
 
 from __future__ import annotations
@@ -12,68 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliolake.session import stage_table
+
 _KEY = "_pos_key"
-_BUCKET = "_pos_bucket"
+_PART = "_pos_part"
 _OFFSET = "_pos_offset"
 
 
-def _literal_struct(row, schema) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def with_position(df: DataFrame, order: list[Column], name: str, **options) -> DataFrame:
-    """Append ``name``: the 1-based position of each row in ascending ``order``.
-
-    See :func:`positions_and_count` for the options.
-    """
-    return positions_and_count(df, order, name, **options)[0]
+def with_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Append ``name``: the 1-based position of each row in ascending ``order``."""
+    return positions_and_count(df, order, name)[0]
 
 
-def positions_and_count(df: DataFrame, order: list[Column], name: str, *,
-                        rows_per_bucket: int = 100_000, max_buckets: int = 2048,
-                        samples_per_bucket: int = 20,
-                        seed: int = 7) -> tuple[DataFrame, int]:
+def positions_and_count(df: DataFrame, order: list[Column], name: str) -> tuple[DataFrame, int]:
     """Rows with their 1-based position in ascending ``order``, and the row count.
 
     ``order`` items are compared field by field with NULL first; encode other
     orders in the expressions (e.g. ``col.isNull()`` before ``col`` for NULL
-    last, ``-x`` for descending).  Timestamps should be given as
-    ``unix_micros``.  Rows equal in every order field get distinct, arbitrary
-    positions among themselves.
+    last, ``-x`` for descending).  Timestamps should be given as ``unix_micros``.
+    Rows equal in every order field get distinct, arbitrary positions among
+    themselves.
 
-    Runs two small jobs (a count and a sample of at most
-    ``max_buckets * samples_per_bucket`` keys); the offsets table it broadcasts
-    holds at most ``max_buckets`` rows.
+    The parted rows are staged once, so counting and numbering see the same parts;
+    the driver gets one row per part.
     """
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    keyed = df.withColumn(_KEY, key)
-    n = keyed.count()
-    buckets = max(1, min(n // rows_per_bucket, max_buckets))
-    if buckets > 1:
-        fraction = min(1.0, buckets * samples_per_bucket / n)
-        keys_only = keyed.select(_KEY)
-        sample = keys_only.sample(fraction=fraction, seed=seed).orderBy(_KEY).collect()
-        key_schema = keys_only.schema[_KEY].dataType
-        cuts = []
-        for i in range(1, buckets):
-            if not sample:
-                break
-            cut = sample[min(len(sample) - 1, (len(sample) * i) // buckets)][_KEY]
-            if not cuts or cuts[-1] != cut:
-                cuts.append(cut)
-        bounds = F.array(*[_literal_struct(c, key_schema) for c in cuts]) if cuts else None
-    else:
-        bounds = None
-    if bounds is None:
-        # Fewer rows than one bucket holds: number them in one small task.
-        ordered = Window.orderBy(_KEY)
-        return (keyed.withColumn(name, F.row_number().over(ordered).cast("bigint"))
-                     .drop(_KEY)), n
-    keyed = keyed.withColumn(_BUCKET, F.size(F.filter(bounds, lambda b: b <= F.col(_KEY))))
-    sizes = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias(_OFFSET))
-    local = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(_KEY))
-    return (keyed.join(F.broadcast(offsets), _BUCKET)
-                 .withColumn(name, (F.col(_OFFSET) + local).cast("bigint"))
-                 .drop(_KEY, _BUCKET, _OFFSET)), n
+    parted = stage_table(df.withColumn(_KEY, key).repartitionByRange(_KEY)
+                           .withColumn(_PART, F.spark_partition_id()), "positions")
+    before, offsets = 0, []
+    for row in sorted(parted.groupBy(_PART).count().collect()):
+        offsets.append((row[_PART], before))
+        before += row["count"]
+    starts = df.sparkSession.createDataFrame(offsets, f"{_PART} int, {_OFFSET} bigint")
+    within = F.row_number().over(Window.partitionBy(_PART).orderBy(_KEY))
+    return (parted.join(starts, _PART)
+                  .withColumn(name, (F.col(_OFFSET) + within).cast("bigint"))
+                  .drop(_KEY, _PART, _OFFSET)), before

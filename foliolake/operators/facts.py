@@ -18,8 +18,8 @@ def fact_transactions(clean_trades: DataFrame, portfolios: DataFrame, assets: Da
                       dates: DataFrame, providers: DataFrame) -> DataFrame:
     """Trade fact keyed by portfolio, asset, date and provider.
 
-    ``transaction_key`` is a 64-bit hash of the transaction id; the write checks
-    that it is distinct.
+    ``transaction_key`` is the number in a transaction id of the form TX- and 13
+    digits, so it is as distinct as the ids; ids of any other form get a negative hash.
     """
     joined = (clean_trades
               .join(portfolios.select("portfolio_key", "portfolio_name"), "portfolio_name")
@@ -28,7 +28,10 @@ def fact_transactions(clean_trades: DataFrame, portfolios: DataFrame, assets: Da
                     "transaction_date")
               .join(providers.select("provider_key", F.col("provider_name").alias("provider")),
                     "provider"))
-    return joined.select(F.xxhash64("transaction_id").alias("transaction_key"), "transaction_id",
+    number = F.when(F.col("transaction_id").rlike(r"\ATX-[0-9]{13}\z"),
+                    F.substring("transaction_id", 4, 13).cast("bigint"))
+    hashed = -F.shiftrightunsigned(F.xxhash64("transaction_id"), 1) - 1
+    return joined.select(F.coalesce(number, hashed).alias("transaction_key"), "transaction_id",
                          "portfolio_key", "asset_key", "date_key", "transaction_type",
                          "quantity", "price", "total_amount", "provider_key")
 
@@ -39,8 +42,12 @@ def price_key(asset_key, day) -> F.Column:
 
 
 def holding_key(portfolio_key, asset_key, day) -> F.Column:
-    """Distinct 64-bit key of a (portfolio, asset, date) triple."""
-    return packed_key([(portfolio_key, 21), (asset_key, 21), (key_day(day), 21)], "holding_key")
+    """Distinct 64-bit key of a (portfolio, asset, date) triple.
+
+    Dates take 22 bits, which leaves room for 2,097,151 portfolios and as many assets;
+    more of either is an error, never a repeated key.
+    """
+    return packed_key([(portfolio_key, 21), (asset_key, 21), (key_day(day), 22)], "holding_key")
 
 
 def fact_daily_prices(clean_prices: DataFrame, assets: DataFrame, dates: DataFrame,

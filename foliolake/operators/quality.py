@@ -99,7 +99,7 @@ def quality_report(prices: DataFrame, trades: DataFrame, factor: float = 3.0,
 
 def outlier_details(outliers: DataFrame) -> DataFrame:
     """One-row human-readable summary of the outlier rule, tickers in order."""
-    item = F.format_string("%s has %d outliers (median: %.2f)", F.col("ticker"),
+    item = F.format_string("%s: %d closes over the cap, typical close %.2f", F.col("ticker"),
                            F.col("outlier_count"), F.col("median_close"))
     return (outliers.select("ticker", item.alias("_item"))
                     .agg(F.expr("listagg(_item, '; ') WITHIN GROUP (ORDER BY ticker)")

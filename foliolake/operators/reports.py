@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliolake.functions.columns import utc_day
+
 
 def on_last_date(holdings: DataFrame, dates: DataFrame) -> DataFrame:
     """Holdings on the greatest date string of the date dimension.
@@ -106,8 +108,8 @@ def provider_quality_summary(prices: DataFrame, rejected: DataFrame) -> DataFram
 
 def quality_trend(log: DataFrame) -> DataFrame:
     """Monthly (UTC) checks, failed checks, failures and runs per rule."""
-    return (log.groupBy("rule_name", F.year("timestamp").alias("year"),
-                        F.month("timestamp").alias("month"))
+    return (log.groupBy("rule_name", F.year(utc_day("timestamp")).alias("year"),
+                        F.month(utc_day("timestamp")).alias("month"))
                .agg(F.count(F.lit(1)).alias("checks"),
                     F.count_if(F.col("status") == "FAILED").alias("failed"),
                     F.sum("failure_count").cast("bigint").alias("failures"),

@@ -9,6 +9,8 @@ quarantine) write under the session's warehouse folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -181,34 +183,42 @@ def stage_assets(spark: SparkSession, folder: str) -> DataFrame:
     return _stage(spark, folder, "stg_raw_assets")
 
 
+def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Replace one model table in the warehouse and return it read back."""
+    wh, store = _wh(spark, folder), _store(spark)
+    columns = wh.table(name).columns
+    refresh_jobs.write_tables(store, wh, [name])
+    return store.read(name).select(*columns)
+
+
 def dim_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Asset dimension: first delivery per ticker, keyed by ticker order."""
-    return _wh(spark, folder).dim_assets
+    return _written(spark, folder, "dim_assets")
 
 
 def dim_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension over every observed ISO date text."""
-    return _wh(spark, folder).dim_dates
+    return _written(spark, folder, "dim_dates")
 
 
 def dim_portfolios(spark: SparkSession, folder: str) -> DataFrame:
     """Portfolio dimension from the register, keyed by name order."""
-    return _wh(spark, folder).dim_portfolios
+    return _written(spark, folder, "dim_portfolios")
 
 
 def dim_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Provider dimension from the register, keyed by name order."""
-    return _wh(spark, folder).dim_providers
+    return _written(spark, folder, "dim_providers")
 
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Trade fact: clean trades keyed by the four dimensions."""
-    return _wh(spark, folder).fact_transactions
+    return _written(spark, folder, "fact_transactions")
 
 
 def fact_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Daily price fact with the simple return over surviving days."""
-    return _wh(spark, folder).fact_daily_prices
+    return _written(spark, folder, "fact_daily_prices")
 
 
 def denormalized_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,8 +252,8 @@ def refresh_warehouse(spark: SparkSession, folder: str, run_id: str | None = Non
 
 
 def record_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest state of each run id from the delivered run records."""
-    return reports.latest_runs(_wh(spark, folder).feeds.run_log)
+    """Store and return the latest state of each run id."""
+    return refresh_jobs.save_runs(_store(spark), _wh(spark, folder).feeds)
 
 
 # --- positions ---------------------------------------------------------------------------
@@ -278,7 +288,7 @@ def asof_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_portfolio_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Daily holdings fact: open positions valued at the as-of price."""
-    return _wh(spark, folder).fact_portfolio_holdings
+    return _written(spark, folder, "fact_portfolio_holdings")
 
 
 def holdings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -563,19 +573,24 @@ def tag_provider(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- incremental merges ----------------------------------------------------------------------
 
+def _per_feed(name: str, folder: str) -> str:
+    """State of a merge belongs to the feed it reads: another folder starts afresh."""
+    return f"{name}_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def upsert_daily_prices(spark: SparkSession, folder: str, days_per_batch: int = 92) -> DataFrame:
     """Apply the price feed in arrival-day batches to the stored daily price table.
 
     Resumes after the last applied batch; returns the maintained table.
     """
     f = _wh(spark, folder).feeds
-    merge = PriceMerge(_store(spark), f.asset_params)
+    merge = PriceMerge(_store(spark), f.asset_params, name=_per_feed("price_merge", folder))
     merge.run(f.price_feed, days_per_batch=days_per_batch)
     return merge.table()
 
 
 def upsert_trades(spark: SparkSession, folder: str, days_per_batch: int = 92) -> DataFrame:
     """Apply the trade feed in arrival-day batches to the stored trade table."""
-    merge = TradeMerge(_store(spark))
+    merge = TradeMerge(_store(spark), name=_per_feed("trade_merge", folder))
     merge.run(_wh(spark, folder).feeds.trade_feed, days_per_batch=days_per_batch)
     return merge.table()

@@ -3,8 +3,8 @@ warehouse and keep the audit tables.
 
 Each stage writes its tables and the next stage reads them back, so a lost
 executor only recomputes from the last written table, never from the raw feeds.
-Facts are checkpointed (in ``spark.checkpoint.dir``) before their grain check so
-that the check and the write read the same materialized rows.
+Tables become visible together, after the grain of every fact has been checked on the
+written rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from foliolake.operators import quality, reports
 from foliolake.plans.model import PortfolioWarehouse, Settings
-from foliolake.session import checkpoint_root
 from foliolake.sources import schemas
 from foliolake.sources.feeds import Feeds, nan_as_null
 from foliolake.sources.store import WarehouseStore
@@ -33,11 +32,11 @@ def new_run_id() -> str:
 
 def run_clock() -> _dt.datetime:
     """The run's clock time (UTC, microseconds), one value for all its rows."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 def _ts(value: _dt.datetime):
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%fZ")).cast("timestamp")
 
 
 class GrainError(RuntimeError):
@@ -94,7 +93,7 @@ def quality_log_rows(report: DataFrame, outliers: DataFrame, run_id: str,
     generic = F.format_string("Found %d rows failing %s.", F.col("failure_count"), F.col("rule_name"))
     details = (F.when((F.col("rule_name") == "price_outlier_check") & (F.col("failure_count") > 0),
                       F.lit(listed))
-                .when(F.col("rule_name") == "price_outlier_check", F.lit("No price outliers found."))
+                .when(F.col("rule_name") == "price_outlier_check", F.lit("Every close is under its cap."))
                 .otherwise(generic))
     return report.select(
         (F.lit(after_id) + slot[F.col("rule_name")]).cast("bigint").alias("log_id"),
@@ -114,7 +113,7 @@ def append_quality_log(store: WarehouseStore, wh: PortfolioWarehouse, run_id: st
     rows = quality_log_rows(wh.quality_report, wh.price_outliers, run_id, logged_at, after_id)
     store.append("data_quality_logs", rows.select(*schemas.DATA_QUALITY_LOGS.names))
     return (store.read("data_quality_logs", schemas.DATA_QUALITY_LOGS)
-                 .where(F.col("run_id") == run_id))
+                 .where((F.col("run_id") == run_id) & (F.col("log_id") > after_id)))
 
 
 def audit_quality_log(store: WarehouseStore, feeds: Feeds) -> DataFrame:
@@ -140,34 +139,34 @@ def pipeline_runs(store: WarehouseStore, feeds: Feeds) -> DataFrame:
     return reports.latest_runs(feeds.run_log.unionByName(mine))
 
 
+def save_runs(store: WarehouseStore, feeds: Feeds) -> DataFrame:
+    """Store ``pipeline_runs`` with one row per run and return it read back."""
+    store.replace("pipeline_runs", pipeline_runs(store, feeds).select(*schemas.PIPELINE_RUNS.names))
+    return store.read("pipeline_runs")
+
+
 # --- building ----------------------------------------------------------------------
 
 def _check_grain(df: DataFrame, name: str) -> None:
-    keys = schemas.FACT_GRAINS[name]
-    bad = quality.grain_violations(df, keys).limit(1).collect()
-    if bad:
-        raise GrainError(f"{name}: repeated grain {dict(bad[0].asDict())}")
-    surrogate = schemas.TABLE_KEYS[name]
-    bad = quality.grain_violations(df, [surrogate]).limit(1).collect()
-    if bad:
-        raise GrainError(f"{name}: repeated surrogate key {dict(bad[0].asDict())}")
-
+    for keys in [schemas.FACT_GRAINS[name]] + [["transaction_key"]] * (name == "fact_transactions"):
+        bad = quality.grain_violations(df, keys).limit(1).collect()
+        if bad:
+            raise GrainError(f"{name}: repeated grain {dict(bad[0].asDict())}")
 
-def _write_fact(store: WarehouseStore, name: str, df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    materialized = df.select(*schemas.WAREHOUSE_TABLES[name].names).checkpoint(eager=True)
-    _check_grain(materialized, name)
-    store.replace(name, materialized)
-    return store.read(name)
 
+def write_tables(store: WarehouseStore, wh: PortfolioWarehouse, names: list[str]) -> None:
+    """Write model tables in order and publish them together once every fact keeps its grain.
 
-def _write_dimensions(store: WarehouseStore, wh: PortfolioWarehouse) -> dict[str, DataFrame]:
-    out = {}
-    for name in DIMENSIONS:
-        store.replace(name, wh.table(name))
-        out[name] = store.read(name)
-    wh.use_tables(**out)
-    return out
+    Later tables are built from the written ones.  On an error nothing is published.
+    """
+    versions = {}
+    for name in names:
+        versions[name] = store.write_version(name, wh.table(name).select(*schemas.WAREHOUSE_TABLES[name].names))
+        written = store.read(name, version=versions[name])
+        if name in FACTS:
+            _check_grain(written, name)
+        wh.use_tables(**{name: written})
+    store.publish(versions)
 
 
 def _counts(store: WarehouseStore, names: list[str]) -> DataFrame:
@@ -179,17 +178,16 @@ def _counts(store: WarehouseStore, names: list[str]) -> DataFrame:
     return out
 
 
-def build_star_schema(store: WarehouseStore, wh: PortfolioWarehouse) -> DataFrame:
+def build_star_schema(store: WarehouseStore, wh: PortfolioWarehouse, holdings: bool = False) -> DataFrame:
     """Write the four dimensions, the trade fact and the daily price fact.
 
-    Rebuilding from the same inputs gives the same rows, surrogate keys included.
-    Returns (table_name, row_count) read back from the written tables.
+    ``holdings`` adds the daily holdings fact.  Rebuilding from the same inputs gives
+    the same rows, surrogate keys included.  Returns (table_name, row_count) read back
+    from the written tables.
     """
-    _write_dimensions(store, wh)
-    tx = _write_fact(store, "fact_transactions", wh.fact_transactions)
-    px = _write_fact(store, "fact_daily_prices", wh.fact_daily_prices)
-    wh.use_tables(fact_transactions=tx, fact_daily_prices=px)
-    return _counts(store, DIMENSIONS + ["fact_transactions", "fact_daily_prices"])
+    names = DIMENSIONS + (FACTS if holdings else FACTS[:2])
+    write_tables(store, wh, names)
+    return _counts(store, names)
 
 
 def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: WarehouseStore,
@@ -212,17 +210,16 @@ def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: WarehouseStore,
         wh = PortfolioWarehouse(_staged_feeds(feeds, staged), settings or Settings())
         append_quality_log(store, wh, run_id, run_clock())
         log.append("appended five quality results")
-        build_star_schema(store, wh)
-        log.append("replaced four dimensions, the trade fact and the daily price fact")
-        _write_fact(store, "fact_portfolio_holdings", wh.fact_portfolio_holdings)
-        log.append("replaced the daily holdings fact")
-        counts = _counts(store, DIMENSIONS + FACTS)
+        counts = build_star_schema(store, wh, holdings=True)
+        log.append("replaced four dimensions and the trade, price and holdings facts")
         facts_total = (counts.where(F.col("table_name").isin(*FACTS))
                              .agg(F.sum("row_count")).first()[0]) or 0
         record_run(store, run_id, start, run_clock(), "SUCCESS", facts_total, "\n".join(log))
+        save_runs(store, feeds)
         return counts.select(F.lit(run_id).alias("run_id"), "table_name",
                              F.col("row_count").cast("bigint").alias("row_count"))
     except Exception as exc:
         log.append(f"ERROR: refresh failed: {exc}")
         record_run(store, run_id, start, run_clock(), "FAILED", 0, "\n".join(log))
+        save_runs(store, feeds)
         raise

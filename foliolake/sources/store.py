@@ -1,19 +1,28 @@
 """Warehouse storage: Parquet tables under one root folder.
 
-Dimensions and facts are replaced in full on each refresh; daily facts are
-partitioned by year.  Audit tables are append-only.  Parquet files cannot be
-updated in place, so "upserts" append a new record and readers keep the latest
-record per key.
+Replaced tables are versioned: each write goes to a folder of its own and becomes
+visible when it is published, several tables at once.  Readers keep the version they
+started with, jobs can run side by side, and a job that fails leaves the last
+published tables as they were.  Older versions stay until the owner of the folder
+clears them.  Audit tables are append-only, and merges overwrite single partitions.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from foliolake.session import join_path
 from foliolake.sources import schemas
 
+VERSIONS = "table_versions"
+VERSIONS_SCHEMA = "table_name string, version string, published_at timestamp"
+
 
 class WarehouseStore:
     """Named Parquet tables below ``root`` (a local path or any Hadoop URI)."""
@@ -22,49 +31,71 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def current_version(self, name: str) -> str | None:
+        """Latest published version of a table, None if it was never replaced."""
+        try:
+            published = self.spark.read.schema(VERSIONS_SCHEMA).parquet(join_path(self.root, VERSIONS))
+        except AnalysisException:
+            return None
+        latest = published.where(F.col("table_name") == name).agg(F.max(F.struct("published_at", "version")).alias("v"))
+        found = latest.first()["v"]
+        return found["version"] if found else None
+
     def path(self, name: str) -> str:
-        return join_path(self.root, name)
+        """Folder that holds the table's current files."""
+        version = self.current_version(name)
+        return join_path(self.root, name, version) if version else join_path(self.root, name)
 
     def exists(self, name: str) -> bool:
+        if self.current_version(name):
+            return True
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(join_path(self.root, name)).schema
             return True
         except AnalysisException:
             return False
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        """Scan a stored table; with ``schema``, an absent table reads as empty."""
-        if schema is not None and not self.exists(name):
+    def read(self, name: str, schema=None, version: str | None = None) -> DataFrame:
+        """Scan a table with its declared schema; with a schema, an absent table reads as empty."""
+        schema = schema or schemas.WAREHOUSE_TABLES.get(name)
+        version = version or self.current_version(name)
+        if version is None and schema is not None and not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        folder = join_path(self.root, name, version) if version else join_path(self.root, name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        found = reader.parquet(folder)
+        return found.select(*schema.names) if isinstance(schema, StructType) else found
+
+    def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new version that nobody reads before it is published."""
+        version = f"version-{os.urandom(8).hex()}"
+        partition_by = partition_by if partition_by is not None else schemas.PARTITION_COLUMNS.get(name)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(join_path(self.root, name, version))
+        return version
+
+    def publish(self, versions: dict[str, str]) -> None:
+        """Make written versions the current ones, all with one small write."""
+        now = _dt.datetime.now(_dt.timezone.utc)
+        rows = [(name, version, now) for name, version in versions.items()]
+        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            join_path(self.root, VERSIONS))
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write ``df`` as the whole new content of table ``name``."""
-        partition_by = partition_by if partition_by is not None else schemas.PARTITION_COLUMNS.get(name)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self.publish({name: self.write_version(name, df, partition_by)})
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in ``df``; others stay as they are."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by).parquet(self.path(name)))
+           .partitionBy(*partition_by).parquet(join_path(self.root, name)))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to an append-only table."""
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").parquet(join_path(self.root, name))
 
     def create_tables(self) -> None:
         """Create every warehouse table that does not exist yet, empty; safe to repeat."""
         for name, schema in schemas.WAREHOUSE_TABLES.items():
             if not self.exists(name):
-                empty = self.spark.createDataFrame([], schema)
-                partition_by = schemas.PARTITION_COLUMNS.get(name)
-                writer = empty.write.mode("overwrite")
-                if partition_by:
-                    writer = writer.partitionBy(*partition_by)
-                writer.parquet(self.path(name))
+                self.spark.createDataFrame([], schema).write.mode("append").parquet(join_path(self.root, name))

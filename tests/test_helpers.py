@@ -14,13 +14,12 @@ from foliolake.functions.quantiles import interpolated_quantiles
 from foliolake.functions.sequence import with_position
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, 7, 1000])
-def test_positions_match_a_global_row_number(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_positions_match_a_global_row_number(spark, partitions):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", "c", None]), rng.choice([1, 2, 3, None])) for _ in range(300)]
     df = spark.createDataFrame(rows, "s string, n int")
-    got = with_position(df, [F.col("s"), F.col("n").isNull(), F.col("n")], "pos",
-                        rows_per_bucket=rows_per_bucket)
+    got = with_position(df, [F.col("s"), F.col("n").isNull(), F.col("n")], "pos")
     out = sorted((r.pos, r.s, r.n) for r in got.collect())
     assert [p for p, _, _ in out] == list(range(1, 301))
     keys = [((s is not None, s or ""), (n is None, n or 0)) for _, s, n in out]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from foliolake.operators.facts import holding_key, price_key
 from foliolake.plans.incremental import PriceMerge, TradeMerge
 from foliolake.plans.model import PortfolioWarehouse
 from foliolake.sources.store import WarehouseStore
@@ -36,3 +38,32 @@ def test_trade_merge_matches(spark, data_root):
     assert merge.run(wh.feeds.trade_feed, days_per_batch=120) == 0
     got = [tuple(r) for r in merge.table().collect()]
     assert not compare_rows(got, [tuple(r) for r in wh.clean_trades.collect()])
+
+
+TRADE = "transaction_id string, transaction_date string, quantity double, price double, received_at timestamp"
+
+
+def _trades(spark, rows):
+    """Made-up deliveries of one portfolio and ticker, with the feed's columns."""
+    frame = spark.createDataFrame([(i, d, q, 10.0, dt.datetime.fromisoformat(r)) for i, d, q, r in rows], TRADE)
+    return frame.select("transaction_id", F.lit("P").alias("portfolio_name"), F.lit("T").alias("ticker"),
+                        F.lit("BUY").alias("transaction_type"), "quantity", "price", "transaction_date",
+                        F.lit("V").alias("provider"), "received_at")
+
+
+def test_trades_move_between_months_and_arrive_late_on_a_day(spark):
+    first = [("TX-1", "2024-01-05", 1.0, "2024-01-06T01:00:00+00:00")]
+    amended = first + [("TX-1", "2024-01-05", 2.0, "2024-02-03T01:00:00+00:00")]
+    late = amended + [("TX-2", "2024-02-02", 5.0, "2024-02-03T20:00:00+00:00")]
+    merge = TradeMerge(WarehouseStore(spark, tempfile.mkdtemp(prefix="merge-")))
+    for rows, expected in ((first, {"TX-1": 1.0}), (amended, {"TX-1": 2.0}), (late, {"TX-1": 2.0, "TX-2": 5.0})):
+        merge.run(_trades(spark, rows))
+        found = merge.table().collect()
+        assert {r.transaction_id: r.quantity for r in found} == expected and len(found) == len(expected)
+
+
+def test_keys_take_every_valid_date(spark):
+    days = ["0001-01-01", "1899-12-31", "2024-02-29", "9999-12-31"]
+    frame = spark.createDataFrame([(d,) for d in days], "d string").select(F.to_date("d").alias("d"))
+    keys = frame.select(holding_key(F.lit(2_097_151), F.lit(1), F.col("d")), price_key(F.lit(1), F.col("d"))).collect()
+    assert len({k[0] for k in keys}) == len({k[1] for k in keys}) == len(days)

@@ -55,3 +55,13 @@ def test_failed_run_is_recorded_and_raised(spark, data_root, monkeypatch):
         refresh.refresh_warehouse(spark, feeds, store, "bbbb0001")
     run = [r for r in refresh.pipeline_runs(store, feeds).collect() if r.run_id == "bbbb0001"][0]
     assert run.status == "FAILED" and run.records_processed == 0
+
+
+def test_a_failed_build_leaves_the_published_tables(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path))
+    assert store.read("fact_daily_prices").count() == 0
+    store.replace("fact_daily_prices", store.read("fact_daily_prices"))
+    assert store.read("fact_daily_prices").count() == 0
+    store.replace("levels", spark.range(3))
+    store.write_version("levels", spark.range(9))
+    assert store.read("levels").count() == 3
