@@ -39,8 +39,11 @@ def _words(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded.data, strides=(1,)).astype(np.uint64)
 
 
-def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """All places of ``data``, sorted by at least the next ``depth`` bytes."""
+def suffix_order(data: np.ndarray, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """All places of ``data``, sorted by at least the next ``depth`` bytes.
+
+    With marks in ``wanted``, places that no marked one is induced from may be left out.
+    """
     n = len(data)
     if not n:
         return np.zeros(0, np.int64)
@@ -49,6 +52,9 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     turn = turn[np.searchsorted(turn, np.arange(n))]
     rising = (turn < n - 1) & (data[turn] < data[np.minimum(turn + 1, n - 1)])
     direct = np.flatnonzero(rising)
+    if wanted is not None:
+        source = np.searchsorted(direct, np.flatnonzero(wanted))
+        direct = direct[np.unique(source[source < len(direct)])]
     width = -(-depth // 8) * 8
     padded = np.concatenate([data, np.zeros(width, np.uint8)])
     direct = direct[np.argsort(np.ndarray(n, f"S{width}", padded.data, strides=(1,))[direct], kind="stable")]
@@ -84,15 +90,18 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
 
 def least_owners(data: np.ndarray, owner: np.ndarray, valid: np.ndarray, length: int) -> np.ndarray:
     """For each valid window of ``length`` bytes: the least ``owner`` of an equal valid window."""
-    order = suffix_order(data, length)
+    order = suffix_order(data, length, valid)
+    order = order[valid[order]]
+    least = np.full(len(data), NO_ID)
+    if not len(order):
+        return least
     words = _words(data)
     a, b = order[:-1], order[1:]
     equal = np.ones(len(a), bool)  # the common prefix of neighbours reaches ``length``
     for offset in sorted({*range(0, length - 7, 8), length - 8}):
         equal &= words[np.minimum(a + offset, len(data) - 1)] == words[np.minimum(b + offset, len(data) - 1)]
-    owners = np.where(valid, owner, NO_ID)[order]
+    owners = owner[order]
     starts = np.flatnonzero(np.concatenate([[True], ~equal]))
-    least = np.empty(len(data), np.int64)
     least[order] = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.append(starts, len(order))))
     return least
 
