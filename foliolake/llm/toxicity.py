@@ -24,6 +24,7 @@ SENTENCE_ENDS = ".!?\n"
 # characters each, to the driver; the fitted model then scores whole texts of any size.
 SAMPLE_PER_CLASS = 3000
 SAMPLE_CHARS = 20_000
+SLICE = 300  # training texts that are split into words at a time
 
 
 @dataclass
@@ -70,6 +71,17 @@ def _noisy_or(logits: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(np.logaddexp(0, logits), starts[:-1])
 
 
+def _text_counts(texts: pa.Array, toxic: np.ndarray) -> pa.Table:
+    """In how many texts, and in how many toxic ones, each feature occurs."""
+    words, at = w.split(w.fold(texts))
+    owner = np.repeat(np.arange(len(texts)), np.diff(at))
+    coded = pa.chunked_array(_features(words)).combine_chunks().dictionary_encode()
+    seen = np.unique(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * len(texts) + np.tile(owner, 3))
+    feature, size = seen // len(texts), len(coded.dictionary)
+    return pa.table({"feature": coded.dictionary, "n": np.bincount(feature, minlength=size),
+                     "positive": np.bincount(feature, toxic[seen % len(texts)], size)})
+
+
 def fit_texts(texts: list[str], toxic: np.ndarray, steps: int = 200, min_docs: int = 5,
               min_score: float = 3.0) -> ToxicityModel:
     """Fit word weights to document labels by gradient steps on the noisy-or likelihood.
@@ -82,19 +94,22 @@ def fit_texts(texts: list[str], toxic: np.ndarray, steps: int = 200, min_docs: i
     rate = (toxic.sum() + 1) / (len(toxic) + 2)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel([""], np.zeros(1), float(np.log(rate / (1 - rate))))
-    column = pa.array(texts, pa.large_string())
-    words, at = w.split(w.fold(column))
-    owner = np.repeat(np.arange(len(texts)), np.diff(at))
-    coded = pa.chunked_array(_features(words)).combine_chunks().dictionary_encode()
-    seen = np.unique(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * len(texts) + np.tile(owner, 3))
-    feature, positive = seen // len(texts), toxic[seen % len(texts)]
-    n = np.bincount(feature, minlength=len(coded.dictionary))
-    share = np.bincount(feature, positive, len(coded.dictionary)) / toxic.sum()
-    other = np.bincount(feature, 1 - positive, len(coded.dictionary)) / (len(toxic) - toxic.sum())
+    slices = [(a, pa.array(texts[a : a + SLICE], pa.large_string())) for a in range(0, len(texts), SLICE)]
+    counted = pa.concat_tables([_text_counts(part, toxic[a : a + SLICE]) for a, part in slices])
+    counted = counted.group_by("feature").aggregate([("n", "sum"), ("positive", "sum")])
+    n, positive = counted["n_sum"].to_numpy(), counted["positive_sum"].to_numpy()
+    share, other = positive / toxic.sum(), (n - positive) / (len(toxic) - toxic.sum())
     mean = n / len(toxic)
     error = np.sqrt(mean * (1 - mean) * (1 / toxic.sum() + 1 / (len(toxic) - toxic.sum()))) + 1e-9
-    vocabulary = coded.dictionary.take(pa.array(np.flatnonzero((n >= min_docs) & (share - other > min_score * error))))
-    place, sentence, starts = _sentence_words(column, vocabulary)
+    chosen = np.flatnonzero((n >= min_docs) & (share - other > min_score * error))
+    vocabulary = counted["feature"].combine_chunks().take(pa.array(chosen))
+    places, sentences, starts = [], [], np.zeros(1, np.int64)
+    for _, part in slices:
+        place, sentence, at = _sentence_words(part, vocabulary)
+        places.append(place)
+        sentences.append(sentence + starts[-1])
+        starts = np.concatenate([starts, at[1:] + starts[-1]])
+    place, sentence = np.concatenate(places), np.concatenate(sentences)
     size = np.diff(starts)
     weights, bias = np.zeros(max(1, len(vocabulary))), -4.0
     square, square_bias = np.full(len(weights), 1e-8), 1e-8
