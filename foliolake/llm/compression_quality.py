@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.llm.labelled import labelled_texts
+
 # Training reads at most this many labelled texts per class, of at most this many
 # characters each, to the driver; scoring covers whole texts of any size.
 DICTIONARY_TEXTS = 1500
@@ -107,16 +109,14 @@ def fit_texts(good: list[bytes], bad: list[bytes]) -> QualityModel:
     return model
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Fit on a bounded sample of labelled rows (label 1: good, 0: bad), in hash order.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "quality") -> QualityModel:
+    """Fit on a bounded sample of labelled documents (label 1: good, 0: bad).
 
-    Rows with a null or empty text or a null label are left out, as are texts over
-    ``SAMPLE_CHARS``.
+    At most ``DICTIONARY_TEXTS + CALIBRATION_TEXTS`` of each label; see ``labelled_texts`` for which.
     """
-    rows = (labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-            .where(F.length("text").between(1, SAMPLE_CHARS)))
-    good, bad = ([r["text"].encode() for r in rows.where(F.col("label") == label).orderBy(F.xxhash64("text"))
-                  .limit(DICTIONARY_TEXTS + CALIBRATION_TEXTS).collect()] for label in (1, 0))
+    sample = labelled_texts(docs, labels, label_col, DICTIONARY_TEXTS + CALIBRATION_TEXTS, SAMPLE_CHARS, id_col, text_col)
+    good, bad = ([text.encode() for text, label in sample if label == kind] for kind in (1, 0))
     return fit_texts(good, bad)
 
 

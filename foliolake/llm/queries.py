@@ -51,7 +51,7 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labelled documents outside the held-out quarter."""
     docs = _table(spark, folder, "documents")
     seen = _table(spark, folder, "labels").where(_remainder(4) != 2).select("doc_id", "quality")
-    model = compression_quality.fit(docs.select("doc_id", "text").join(seen, "doc_id"))
+    model = compression_quality.fit(docs, seen)
     return compression_quality.score(docs, model).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -60,7 +60,7 @@ def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled documents outside the held-out fifth."""
     docs = _table(spark, folder, "documents")
     seen = _table(spark, folder, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(seen, "doc_id"))
+    model = toxicity.fit(docs, seen)
     return toxicity.score(docs, model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "sentences")

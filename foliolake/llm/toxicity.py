@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.llm import words as w
+from foliolake.llm.labelled import labelled_texts
 
 SENTENCE_ENDS = ".!?\n"
 # Training reads at most this many labelled documents per class, of at most this many
@@ -127,16 +128,11 @@ def fit_texts(texts: list[str], toxic: np.ndarray, steps: int = 200, min_docs: i
     return ToxicityModel(vocabulary.to_pylist() or [""], weights, float(bias))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on a bounded sample of labelled rows: ``SAMPLE_PER_CLASS`` each, in hash order.
-
-    Rows with a null text or label are left out, as are texts over ``SAMPLE_CHARS``.
-    """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where(F.length("text") <= SAMPLE_CHARS)
-    sample = [r for label in (0, 1)
-              for r in rows.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(SAMPLE_PER_CLASS).collect()]
-    return fit_texts([r["text"] for r in sample], np.array([r["label"] for r in sample]))
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "toxic") -> ToxicityModel:
+    """Fit on at most ``SAMPLE_PER_CLASS`` documents of each label; see ``labelled_texts`` for which."""
+    sample = labelled_texts(docs, labels, label_col, SAMPLE_PER_CLASS, SAMPLE_CHARS, id_col, text_col)
+    return fit_texts([text for text, _ in sample], np.array([label for _, label in sample]))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foliolake.llm import (byte_bpe, compression_quality, decontamination, line_dedup, quality_rules, sharding,
                            similarity_join, substring_dedup, token_store, toxicity)
 from foliolake.llm.graph import components
+from foliolake.llm.labelled import labelled_texts
 from foliolake.llm.text_pieces import encode_texts
 from foliolake.session import checkpoint_root, fresh_run_folder
 from tests.llm import brute
@@ -253,8 +254,8 @@ def test_quality_learns_held_out_texts(spark, docs, texts, empty):
     assert model.score([t.encode() for t in good[60:]]).min() > 0.7 > 0.3 > model.score([t.encode() for t in bad[60:]]).max()
     scores = {r.doc_id: r.score for r in compression_quality.score(docs, model).collect()}
     assert set(scores) == {i for i, _ in texts} and all(0 <= s <= 1 for s in scores.values()) and scores[0] == scores[1]
-    labelled = spark.createDataFrame([("only good", 1), (None, 0)], "text string, quality int")
-    assert compression_quality.score(empty, compression_quality.fit(labelled)).count() == 0
+    labels = spark.createDataFrame([(4, 1), (0, 0), (5, None)], "doc_id long, quality int")
+    assert compression_quality.score(empty, compression_quality.fit(docs, labels)).count() == 0
 
 
 def test_toxicity_finds_documents_and_sentences(spark, docs, texts, empty):
@@ -269,5 +270,19 @@ def test_toxicity_finds_documents_and_sentences(spark, docs, texts, empty):
     assert all(s.number >= 1 for i in range(20) for s in found[i].sentences) and all(found[i].sentences for i in range(20))
     scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert set(scores) == {i for i, _ in texts} and all(0 <= s <= 1 for s in scores.values())
-    one_kind = toxicity.fit(spark.createDataFrame([("fine", 0), (None, 1), ("x", None)], "text string, toxic int"))
+    one_kind = toxicity.fit(docs, spark.createDataFrame([(4, 0), (0, 1), (5, None)], "doc_id long, toxic int"))
     assert toxicity.score(docs, one_kind).where("score >= 0.5").count() == 0 and toxicity.score(empty, model).count() == 0
+
+
+def test_labelled_sample_is_bounded_and_whole(spark):
+    """Made-up rows: repeated ids and labels, nulls, empty and long texts, a label without its document."""
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(1, "text 1"), (None, "x"), (60, None), (61, ""), (62, "y" * 99)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, "a") for i in range(50)] + [(1, 1, "b"), (None, 1, "c"), (2, None, "d"), (60, 0, "e"),
+                                                                            (61, 0, "f"), (62, 0, "g"), (99, 0, "h")],
+                                   "doc_id long, toxic int, text string")
+    rows = labelled_texts(docs, labels, "toxic", 100, 50)
+    assert sorted(rows) == sorted((f"text {i}", i % 2) for i in range(50))
+    few = labelled_texts(docs, labels, "toxic", 10, 50)
+    assert set(few) < set(rows) and sum(label for _, label in few) <= 10 and len(few) <= 20
+    assert labelled_texts(docs.limit(0), labels, "toxic", 10, 50) == []
