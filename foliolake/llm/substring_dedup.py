@@ -26,6 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.llm.text_pieces import gather
+
 SHORT = 20  # bytes of the strings whose least hash is the key of a window
 CHUNK_BYTES = 4_000_000
 KEYS_PER_TASK = 4_000_000
@@ -227,24 +229,34 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             "most": pa.array([b for _, b in found.values()], pa.int64())})
 
     def match_segments(table: pa.Table) -> pa.Table:
-        segments, most = table["segment"].to_pylist(), table["most"].to_numpy()
+        # Chunks often send the same segment; it is sorted once and answered to each of them.
+        coded = table["segment"].combine_chunks().dictionary_encode()
+        number, segments = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary.to_pylist()
+        rows = np.argsort(number, kind="stable")
+        starts = np.searchsorted(number[rows], np.arange(len(segments) + 1))
+        smallest = np.minimum.reduceat(table["least"].to_numpy()[rows], starts[:-1])
+        greatest = np.maximum.reduceat(table["most"].to_numpy()[rows], starts[:-1])
         sizes = np.array([len(s) for s in segments])
         ends = np.cumsum(sizes)
-        place = np.arange(ends[-1])
         which = np.repeat(np.arange(len(sizes)), sizes)
-        valid = place + length <= ends[which]
-        least = least_owners(np.frombuffer(b"".join(segments), np.uint8), table["least"].to_numpy()[which], valid, length)
+        valid = np.arange(ends[-1]) + length <= ends[which]
+        least = least_owners(np.frombuffer(b"".join(segments), np.uint8), smallest[which], valid, length)
         # Windows that nobody loses need no answer; equal answers in a row make one.
-        told = np.flatnonzero(valid & (least < most[which]))
+        told = np.flatnonzero(valid & (least < greatest[which]))
         cut = np.concatenate([[True], (np.diff(told) != 1) | (which[told][1:] != which[told][:-1])
                               | (least[told][1:] != least[told][:-1])]) if len(told) else np.zeros(0, bool)
         first = told[cut]
         last = told[np.append(np.flatnonzero(cut)[1:], len(told)) - 1] if len(told) else told
-        start = (ends - sizes)[which[first]]
+        segment = which[first]
+        start = (ends - sizes)[segment]
+        digests = pa.array([xxhash.xxh128_digest(s) for s in segments], pa.binary())
+        run = np.repeat(np.arange(len(first)), np.diff(starts)[segment])
+        row = gather(rows, starts, segment)
+        lost = least[first][run] < table["most"].to_numpy()[row]
+        run, row = run[lost], row[lost]
         return pa.table({
-            "chunk": table["chunk"].take(pa.array(which[first])),
-            "digest": pa.array([xxhash.xxh128_digest(segments[i]) for i in which[first]], pa.binary()),
-            "first": first - start, "last": last - start, "least": least[first]})
+            "chunk": table["chunk"].take(pa.array(row)), "digest": digests.take(pa.array(segment[run])),
+            "first": (first - start)[run], "last": (last - start)[run], "least": least[first][run]})
 
     def remove(table: pa.Table, keys: pa.Table, answers: dict) -> pa.Table:
         ids = table["id"].to_pylist()
