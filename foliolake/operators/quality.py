@@ -23,6 +23,13 @@ def _rule_row(agg: DataFrame, table: str, rule: str) -> DataFrame:
                       status_of(count).alias("status"), count.alias("failure_count"))
 
 
+def _rule_rows(counts: DataFrame, table: str) -> DataFrame:
+    """One row per column of the one-row table ``counts``, whose columns are named for the rules."""
+    long = counts.unpivot([], counts.columns, "rule_name", "failure_count")
+    return long.select(F.lit(table).alias("table_name"), "rule_name",
+                       status_of(F.col("failure_count")).alias("status"), "failure_count")
+
+
 def check_missing_close(prices: DataFrame) -> DataFrame:
     """Rule null_check: raw price rows whose close is missing (NULL or NaN)."""
     agg = prices.agg(F.count_if(F.col("close_price").isNull()).alias("failure_count"))
@@ -80,21 +87,9 @@ def quality_report(prices: DataFrame, trades: DataFrame, factor: float = 3.0,
     trade_counts = trades.agg(
         F.count_if(F.col("quantity") <= 0).alias("positive_quantity_check"),
         F.count_if(F.col("price").isNull()).alias("price_null_check"))
-    rows = [
-        _rule_row(price_counts.select(F.col("null_check").alias("failure_count")),
-                  PRICES_TABLE, "null_check"),
-        _rule_row(price_counts.select(F.col("non_negative_price_check").alias("failure_count")),
-                  PRICES_TABLE, "non_negative_price_check"),
-        outlier_rule(check_price_outliers(prices, factor, medians)),
-        _rule_row(trade_counts.select(F.col("positive_quantity_check").alias("failure_count")),
-                  TRADES_TABLE, "positive_quantity_check"),
-        _rule_row(trade_counts.select(F.col("price_null_check").alias("failure_count")),
-                  TRADES_TABLE, "price_null_check"),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return (_rule_rows(price_counts, PRICES_TABLE)
+            .unionByName(outlier_rule(check_price_outliers(prices, factor, medians)))
+            .unionByName(_rule_rows(trade_counts, TRADES_TABLE)))
 
 
 def outlier_details(outliers: DataFrame) -> DataFrame:

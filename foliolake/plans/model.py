@@ -4,7 +4,7 @@
 built on first use and reused.  A table asked for by name is returned lazily.
 Tables that several later steps share and that are costly to recompute (the
 date dimension, whose lineage scans both feeds; the price fact; the trade
-replay; valued positions; the risk series) are written once as Parquet under
+replay; the risk series) are written once as Parquet under
 ``spark.checkpoint.dir`` and read back where they are used.  That cuts the
 lineage, so those sub-plans run once instead of once per use, and a lost
 executor recomputes from the written copy rather than from the raw feeds.
@@ -228,7 +228,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def portfolio_values_by_key(self) -> DataFrame:
-        return risk.portfolio_values(self.staged("valued_positions"))
+        return risk.portfolio_values(self.valued_positions)
 
     @cached_property
     def portfolio_values(self) -> DataFrame:

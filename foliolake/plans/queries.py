@@ -443,7 +443,7 @@ def approx_historical_var(spark: SparkSession, folder: str, confidence: float =
 def var_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """Historical and parametric VaR at confidence 0.90 to 0.99."""
     wh = _wh(spark, folder)
-    return _named(wh, risk.var_by_confidence(wh.risk_series_by_key)).select(
+    return _named(wh, risk.var_by_confidence(wh.staged("risk_series_by_key"))).select(
         "portfolio_name", "confidence", "historical_var_daily", "parametric_var_daily")
 
 
@@ -461,7 +461,7 @@ def return_histogram(spark: SparkSession, folder: str, bins: int = 50,
                      confidence: float = 0.95) -> DataFrame:
     """Daily returns in equal-width bins, with the historical VaR."""
     wh = _wh(spark, folder)
-    series = wh.risk_series_by_key
+    series = wh.staged("risk_series_by_key")
     hist = risk.return_histogram(series, "portfolio_key", bins)
     var = risk.historical_var(series, "portfolio_key", {"historical_var_daily": confidence})
     return _named(wh, hist.join(var, "portfolio_key")).select(

@@ -32,3 +32,12 @@ def test_clean_prices_limits_per_key_before_the_shuffle(spark, data_root):
     wh = PortfolioWarehouse.from_folder(spark, os.path.join(data_root, "sf0.001"))
     plan = wh.clean_prices._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_row_rules_read_each_feed_once(spark, data_root):
+    """The trade rules take one scan; the price rules one, beside the two of the outlier rule."""
+    wh = PortfolioWarehouse.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    plan = wh.quality_report._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("trade_feed" in line for line in scans) == 1
+    assert sum("price_feed" in line for line in scans) <= 3
