@@ -9,6 +9,7 @@ runs stay in one piece.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 BLANK_RUN = rf"{_BLANK} (?:{_BLANK}|\z)"
 
+SLICE_BYTES = 6_000_000  # of text that is tokenized at a time
+
 
 def cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct pieces, the piece number at every place, and each text's first place.
@@ -45,10 +48,20 @@ def gather(flat: np.ndarray, starts: np.ndarray, picked: np.ndarray) -> np.ndarr
     return flat[np.arange(ends[-1]) + np.repeat(starts[picked] - (ends - sizes), sizes)]
 
 
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[pa.Array]:
+    """Consecutive texts in stretches of at most ``size`` bytes beyond their first text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in pairwise(cuts) if b > a]
+
+
 def encode_texts(texts: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-    """Yield the token ids of every text; ``encode`` gives flat ids and starts of a list of pieces."""
-    if len(texts):
-        pieces, numbers, starts = cut(texts)
+    """Yield the token ids of every text; ``encode`` gives flat ids and starts of a list of pieces.
+
+    Memory follows the longest text and ``SLICE_BYTES``, not the number of texts.
+    """
+    for part in slices(texts):
+        pieces, numbers, starts = cut(part)
         flat, at = encode(pieces)
         del pieces
         for a, b in zip(starts[:-1], starts[1:]):

@@ -12,7 +12,7 @@ from foliolake.llm import (byte_bpe, compression_quality, decontamination, line_
                            similarity_join, substring_dedup, token_store, toxicity)
 from foliolake.llm.graph import components
 from foliolake.llm.labelled import labelled_texts
-from foliolake.llm.text_pieces import encode_texts
+from foliolake.llm.text_pieces import encode_texts, slices
 from foliolake.session import checkpoint_root, fresh_run_folder
 from tests.llm import brute
 
@@ -286,3 +286,12 @@ def test_labelled_sample_is_bounded_and_whole(spark):
     few = labelled_texts(docs, labels, "toxic", 10, 50)
     assert set(few) < set(rows) and sum(label for _, label in few) <= 10 and len(few) <= 20
     assert labelled_texts(docs.limit(0), labels, "toxic", 10, 50) == []
+
+
+def test_slices_keep_every_text_in_order():
+    """Made-up texts with nulls, empty ones and some longer than a slice."""
+    texts = pa.array([None, "", "a" * 30, "b", "c" * 9, None, "d" * 11, "", "e"])
+    parts = slices(texts, 10)
+    assert [t for part in parts for t in part.to_pylist()] == texts.to_pylist() and len(parts) > 2
+    assert all(sum(len(t or "") for t in part.to_pylist()[1:]) <= 10 for part in parts)
+    assert slices(texts[:0]) == []
