@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 BLANK_RUN = rf"{_BLANK} (?:{_BLANK}|\z)"
 
-SLICE_BYTES = 6_000_000  # of text that is tokenized at a time
+SLICE_BYTES = 2_000_000  # of text that is tokenized at a time
 
 
 def cut(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -60,6 +60,7 @@ def encode_texts(texts: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray
 
     Memory follows the longest text and ``SLICE_BYTES``, not the number of texts.
     """
+    pa.default_memory_pool().release_unused()  # a reused worker can still hold memory of earlier tasks
     for part in slices(texts):
         pieces, numbers, starts = cut(part)
         flat, at = encode(pieces)
