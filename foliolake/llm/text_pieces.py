@@ -55,13 +55,14 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[pa.Array]:
     return [texts[a:b] for a, b in pairwise(cuts) if b > a]
 
 
-def encode_texts(texts: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+def encode_texts(texts: pa.Array, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+                 slice_bytes: int = SLICE_BYTES):
     """Yield the token ids of every text; ``encode`` gives flat ids and starts of a list of pieces.
 
-    Memory follows the longest text and ``SLICE_BYTES``, not the number of texts.
+    Memory follows the longest text and ``slice_bytes``, not the number of texts.
     """
     pa.default_memory_pool().release_unused()  # a reused worker can still hold memory of earlier tasks
-    for part in slices(texts):
+    for part in slices(texts, slice_bytes):
         pieces, numbers, starts = cut(part)
         flat, at = encode(pieces)
         del pieces

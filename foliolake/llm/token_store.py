@@ -31,6 +31,7 @@ from foliolake.llm.text_pieces import encode_texts, gather
 MAGIC = 0x31434144
 WORDS = 8  # 64-bit words per directory entry
 BLOCK_TOKENS = 1 << 20
+SLICE_BYTES = 20_000_000  # of text at a time, so that most repeated pieces are tokenized once
 STORE_SCHEMA = "part int, block int, first_token long, doc_ids array<long>, ends array<long>, codes binary"
 
 
@@ -169,7 +170,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
         for batch in batches:
             if batch.num_rows:
                 part = batch["part"][0].as_py()
-            for doc, found in zip(batch["id"].to_pylist(), encode_texts(batch["text"], encode)):
+            for doc, found in zip(batch["id"].to_pylist(), encode_texts(batch["text"], encode, SLICE_BYTES)):
                 ids.append(doc)
                 tokens.append(np.append(found, np.uint32(end_id)))
                 held += len(found) + 1
