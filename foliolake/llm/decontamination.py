@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +82,7 @@ class WindowSet:
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   item_col: str = "item_id", item_text_col: str = "text", size: int = 10) -> DataFrame:
+                   item_col: str = "item_id", item_text_col: str = "text", size: int = 10, cut: bool = False) -> DataFrame:
     """``id_col, text, n_words, hit_words, items`` for every row of ``docs``.
 
     Words are runs of letters, digits and non-ASCII characters, without regard to
@@ -89,7 +90,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     shorter one; ``hit_words`` are the places (from 0) of document words inside any
     occurrence of a window and ``items`` the ids, as sorted strings, of the items that
     have one.  Null texts and items without words match nothing; an item without an
-    id is searched but not listed.  Ids of documents are passed through.
+    id is searched but not listed.  Ids of documents are passed through, and so is
+    ``text``, without its hit words if ``cut`` is set.
     """
     spark = docs.sparkSession
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
@@ -101,11 +103,12 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         windows = spark.sparkContext.broadcast(WindowSet([(r["item"], r["text"]) for r in rows], size))
-        found = found.mapInArrow(_scan(windows), found.schema)
+        # The last scan knows all hits and cuts by itself, so a task needs one Python worker.
+        found = found.mapInArrow(_scan(windows, cut and block == blocks - 1), found.schema)
     return found.withColumnRenamed("id", id_col)
 
 
-def _scan(windows):
+def _scan(windows, cut: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, batch.num_rows, 2000):
@@ -115,8 +118,12 @@ def _scan(windows):
                 for i in np.unique(np.searchsorted(at, np.flatnonzero(hit), "right") - 1).tolist():
                     hits[i] = sorted({*hits[i], *np.flatnonzero(hit[at[i] : at[i + 1]]).tolist()})
                     items[i] = sorted({*items[i], *(x for x in found[i] if x is not None)})
+                texts = part["text"]
+                if cut and any(hits):
+                    rest = [cut_words(texts[i].as_py(), places) for i, places in enumerate(hits) if places]
+                    texts = pc.replace_with_mask(texts, pa.array([bool(x) for x in hits]), pa.array(rest, texts.type))
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["text"], pa.array(np.diff(at), pa.int64()), pa.array(hits, pa.list_(pa.int32())),
+                    [part["id"], texts, pa.array(np.diff(at), pa.int64()), pa.array(hits, pa.list_(pa.int32())),
                      pa.array(items, pa.list_(pa.string()))], ["id", "text", "n_words", "hit_words", "items"])
     return run
 
@@ -138,11 +145,7 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
     Options and matching are those of ``find_benchmark``.  Texts without a passage,
     null ones too, come back unchanged.
     """
-    @F.pandas_udf("string")
-    def cut(texts, hits):
-        return texts.combine(hits, lambda text, places: cut_words(text, places.tolist()) if len(places) else text)
-
     # The whole row travels as the id, so no join is needed to put it together again.
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
-    found = find_benchmark(row, benchmark, "row", "text", **options)
-    return found.select("row.*", cut("text", "hit_words").alias(text_col)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = find_benchmark(row, benchmark, "row", "text", cut=True, **options)
+    return found.select("row.*", F.col("text").alias(text_col)).select(*[F.col(f"`{c}`") for c in docs.columns])
