@@ -18,8 +18,7 @@ from foliolake.session import join_path, stage_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose toxicity score is under 0.5; the model learns from the labelled ones."""
     model = toxicity.fit(docs, spark.read.parquet(join_path(folder, "labels.parquet")))
-    row = docs.select(F.struct(*docs.columns).alias("row"), "text")  # whole rows travel, so no join follows
-    return toxicity.score(row, model, "row").where("score < 0.5").select("row.*")
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -162,3 +162,19 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
     kind = texts.schema["id"].dataType.simpleString()
     return (texts.mapInArrow(run, f"id {kind}, score double, sentences array<struct<number:int,score:double>>")
             .withColumnRenamed("id", id_col))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """Rows of ``docs`` whose text scores under ``threshold``; all columns stay.
+
+    Each row travels to the model once, as it is.  Scores are those of ``score``.
+    """
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                yield part.filter(pa.array(-np.expm1(-_noisy_or(*model.sentences(part.column(place)))) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -268,6 +268,10 @@ def test_toxicity_finds_documents_and_sentences(spark, docs, texts, empty):
     found = {r.doc_id: r for r in toxicity.score(rows, model).collect()}
     assert all((found[i].score >= 0.5) == (i < 20) for i in found)
     assert all(s.number >= 1 for i in range(20) for s in found[i].sentences) and all(found[i].sentences for i in range(20))
+    assert sorted(r.doc_id for r in toxicity.drop_toxic(rows, model).collect()) == sorted(i for i in found if found[i].score < 0.5)
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.columns == docs.columns and kept.exceptAll(docs).count() == 0 and toxicity.drop_toxic(empty, model).count() == 0
+    assert kept.count() == toxicity.score(docs, model).where("score < 0.5").count()
     scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert set(scores) == {i for i, _ in texts} and all(0 <= s <= 1 for s in scores.values())
     one_kind = toxicity.fit(docs, spark.createDataFrame([(4, 0), (0, 1), (5, None)], "doc_id long, toxic int"))
