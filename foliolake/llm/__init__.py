@@ -13,5 +13,8 @@ are ignored or passed through, see each docstring) and returns a DataFrame.
 * ``substring_dedup``     - repeated byte strings removed through suffix arrays
 * ``line_dedup``          - lines repeated across documents removed
 * ``quality_rules``       - rule results as bit masks, policies and ablations over them
+* ``sentence_pieces``     - SentencePiece encoding and decoding
+* ``ranked_search``       - the best documents of every query text
+* ``token_alignment``     - which tokens of two tokenizers cover the same text
 * ``queries``             - the operators applied to a folder of tables
 """

@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.llm import (byte_bpe, compression_quality, decontamination, line_dedup, quality_rules, sharding,
-                           similarity_join, substring_dedup, token_store, toxicity)
+from foliolake.llm import (byte_bpe, compression_quality, decontamination, line_dedup, quality_rules, ranked_search,
+                           sentence_pieces, sharding, similarity_join, substring_dedup, token_alignment, token_store,
+                           toxicity)
 from foliolake.session import checkpoint_root, fresh_run_folder, join_path
 
 END_ID = 0  # closes every stored document
@@ -29,6 +30,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """Content of a SentencePiece model; ``folder`` defaults to ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def _remainder(divisor: int) -> Column:
     """Split of the documents by the checksum of their id, for held-out rows."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
@@ -110,3 +117,24 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.measure(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base-1")).alias("base_failed"), quality_rules.passes("web-1").alias("kept"), "failed")
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into SentencePiece ids, decode the ids again, and return checksums of both."""
+    model = piece_model()
+    encoded = sentence_pieces.encode(_table(spark, folder, "documents"), model)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), ",").cast("binary")
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to see where its subject is written about."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its token pairs are."""
+    return token_alignment.align_documents(
+        _table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), piece_model()).drop("groups")

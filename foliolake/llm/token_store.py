@@ -16,17 +16,15 @@ ends of the documents within the block) and ``codes``.  Parts are in id order.
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.llm.text_pieces import encode_texts, gather
+from foliolake.llm.known_pieces import byte_level
 
 MAGIC = 0x31434144
 WORDS = 8  # 64-bit words per directory entry
@@ -100,47 +98,6 @@ class Codes:
         return ids
 
 
-_tokenizers: dict[int, tuple] = {}
-
-
-def _encoder(vocabulary: str):
-    """Function from pieces to flat ids and starts, with the tokenizer kept per worker."""
-    key = hash(vocabulary)
-    if key not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        names = tokenizer.get_vocab()
-        widths = np.zeros(max(names.values()) + 1, np.int64)
-        widths[list(names.values())] = [len(name) for name in names]  # one character per byte
-        _tokenizers[key] = tokenizer, widths
-    tokenizer, widths = _tokenizers[key]
-
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Words keep their tokens when they stand in a row, and long texts encode faster
-        # than many short ones; pieces with blanks at an end go alone.
-        alone = np.array([len(p) < 2 or p[0] != " " or p[1].isspace() or p[-1].isspace() for p in pieces])
-        order = np.argsort(alone, kind="stable")
-        n = len(pieces) - int(alone.sum())
-        texts = ["".join(pieces[i] for i in order[a : min(a + 500, n)]) for a in range(0, n, 500)]
-        texts += [pieces[i] for i in order[n:]]
-        flat = [np.zeros(0, np.uint32)]
-        for a in range(0, len(texts), 2000):
-            ids = [x.ids for x in tokenizer.encode_batch_fast(texts[a : a + 2000], add_special_tokens=False)]
-            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-        flat = np.concatenate(flat)
-        # Tokens and pieces cover the same bytes, so byte counts tell where pieces start.
-        sizes = np.array([len(p.encode()) for p in pieces])
-        starts = np.searchsorted(np.cumsum(widths[flat]), np.concatenate([[0], np.cumsum(sizes[order])]), "right")
-        starts[np.concatenate([[0], np.cumsum(sizes[order])]) == 0] = 0
-        back = np.argsort(order)
-        return gather(flat, starts, back), np.concatenate([[0], np.cumsum(np.diff(starts)[back])])
-
-    return encode
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every text and write the store at ``path`` in ascending id order.
@@ -155,7 +112,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
                .withColumn("part", F.spark_partition_id()))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_json)
+        known = byte_level(tokenizer_json).known
         ids, tokens, held, first, number, part = [], [], 0, 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -170,7 +127,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
         for batch in batches:
             if batch.num_rows:
                 part = batch["part"][0].as_py()
-            for doc, found in zip(batch["id"].to_pylist(), encode_texts(batch["text"], encode, SLICE_BYTES)):
+            for doc, found in zip(batch["id"].to_pylist(), known.texts(batch["text"], SLICE_BYTES)):
                 ids.append(doc)
                 tokens.append(np.append(found, np.uint32(end_id)))
                 held += len(found) + 1

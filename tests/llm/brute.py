@@ -1,6 +1,7 @@
 """Plain Python versions of the corpus operators, for small inputs."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -87,3 +88,46 @@ def ngrams(text, n=5):
 
 def checksum(data: bytes) -> int:
     return zlib.crc32(data)
+
+
+def ranked(docs, items, top):
+    """(item, rank, doc, score) of the best documents by integer scores."""
+    words = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    counts = [(doc, found) for doc, text in docs if (found := Counter(words.findall(lower(text or ""))))]
+    total = sum(sum(found.values()) for _, found in counts)
+    holders = Counter(term for _, found in counts for term in found)
+    out = []
+    for item, text in items:
+        scores = []
+        for doc, found in counts:
+            m = 100 - 50 + 50 * sum(found.values()) * len(counts) // total
+            score = sum(math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holders[term] + 1)))
+                        * (10**9 * found[term] // (1000 * found[term] + 20 * m)) for term in set(words.findall(lower(text or ""))))
+            scores += [(-score, doc)] if score > 0 else []
+        out += [(item, rank, doc, -score) for rank, (score, doc) in enumerate(sorted(scores)[:top], 1)]
+    return out
+
+
+def aligned(tokens):
+    """Groups, links with their corpus-wide counts, and best links of (doc, a, b) lists of (id, bytes)."""
+    links, groups = {}, {}
+    for doc, a, b in tokens:
+        spans = []
+        for side in (a, b):
+            at, found = 0, []
+            for number, data in side:
+                found.append((number, at, at + len(data)))
+                at += len(data)
+            spans.append(found)
+        links[doc] = [(x, y) for x, p, q in spans[0] for y, r, s in spans[1] if p < s and r < q]
+        at, parts = 0, []
+        for end in sorted({q for _, _, q in spans[0]} & {s for _, _, s in spans[1]}):
+            parts.append("|".join(",".join(str(x) for x, _, q in side if at < q <= end) for side in spans))
+            at = end
+        groups[doc] = ";".join(parts)
+    counts = Counter(pair for found in links.values() for pair in found)
+    most = {}
+    for (_, b), n in counts.items():
+        most[b] = max(most.get(b, 0), n)
+    return {doc: (groups[doc], len(found), sum(counts[p] == most[p[1]] for p in found), sum(counts[p] for p in found))
+            for doc, found in links.items()}
