@@ -34,7 +34,7 @@ from foliolake.session import stage_table
 SLICE_BYTES = 8_000_000  # of text whose terms are counted at a time
 BLOCK_TERMS = 1_000_000  # terms of all query texts that are searched together
 BUCKET_ROWS = 4096
-FIRST_ROWS = 8192  # longest vectors that give the first thresholds
+FIRST_ROWS = 8192  # about as many of the longest vectors give the first thresholds
 HEAVY_TERMS = 8  # looked up before a document is bounded
 LENGTH_MARGIN = 1 + 1e-9  # keeps rounding of lengths from pruning a document
 
@@ -207,14 +207,20 @@ def _search_block(docs: DataFrame, block: list, kind: str, top: int, id_col: str
     weights = np.array([floor(1000 * log((2 * n_docs + 2) / (2 * times + 1))) for times in holding.tolist()], np.int64)
     queries = Queries([np.array([place[t] for t in row["terms"]]) for row in block], weights, n_docs, n_terms, top)
 
+    def rank(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
     vectors = with_lengths(counted.where(F.size("terms") > 0), queries)
     floors = np.zeros(len(block), np.int64)
-    first = best_by_part(vectors.orderBy(F.desc("length")).limit(FIRST_ROWS), queries, floors)
+    share = max(1 - FIRST_ROWS / n_docs, 0.0)
+    long = vectors.agg(F.percentile_approx("length", share, 10_000)).first()[0] or 0.0
+    first = rank(best_by_part(vectors.where(F.col("length") >= long), queries, floors))
     for query, found, least in first.groupBy("query").agg(F.count("*"), F.min("score")).collect():
         floors[query] = least if found == top else 0
-    ordered = vectors.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
-    ranked = best_by_part(ordered, queries, floors).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # Copies have vectors of one length; their ids deal them over several parts.
+    ordered = vectors.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"))
+    ranked = rank(best_by_part(ordered, queries, floors))
     items = spark.createDataFrame([(i, row["item"]) for i, row in enumerate(block)], f"query int, item {kind}")
     return stage_table(ranked.join(items, "query").select("item", "rank", "id", "score"), "search-results")
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from foliolake.llm.known_pieces import KnownPieces, places_of, strings
 
 MARKER = "▁"
-SLICE_BYTES = 8_000_000  # of text that is encoded at a time
+SLICE_BYTES = 4_000_000  # of text that is encoded at a time
+KNOWN_WORDS = 600_000  # a worker's table of known words starts anew beyond this many
 DECODED_IDS = 100_000  # ids that the library decodes at a time
 
 
@@ -70,7 +71,7 @@ class Pieces:
         splits = (not any(MARKER in name.lstrip(MARKER) for name in self.names)
                   and "".join(plain) == f"{MARKER}a{MARKER}{MARKER}b{MARKER}")
         self.splits = splits
-        self.known = KnownPieces(self.encode, marked_words if splits else whole_texts)
+        self.known = KnownPieces(self.encode, marked_words if splits else whole_texts, KNOWN_WORDS)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids and starts of texts; for a split text an empty word stands for a lone marker."""

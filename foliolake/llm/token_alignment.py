@@ -28,13 +28,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliolake.llm.known_pieces import byte_level
+from foliolake.llm.known_pieces import KnownPieces, byte_level
 from foliolake.llm.sentence_pieces import MARKER, pieces_of
 from foliolake.llm.text_pieces import gather, slices
 from foliolake.session import stage_table
 
-BLOCK_BYTES = 8_000_000  # of text in a block, beyond its first text
-KNOWN_WINDOWS = 400_000  # a worker's store of aligned windows starts anew beyond this many
+BLOCK_BYTES = 4_000_000  # of text in a block, beyond its first text
+KNOWN_WINDOWS = 250_000  # a worker's stores of aligned windows and of known words start anew beyond this many
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -72,6 +72,8 @@ class Aligner:
 
     def __init__(self, byte_vocabulary: str, piece_model: bytes):
         self.a_tokens, self.b_tokens = byte_level(byte_vocabulary), pieces_of(piece_model)
+        self.a_known, self.b_known = (KnownPieces(tokens.encode, tokens.known.cut, KNOWN_WINDOWS)
+                                      for tokens in (self.a_tokens, self.b_tokens))
         byte_of = byte_characters()
         self.a = TokenBytes([bytes(byte_of[c] for c in name) if all(c in byte_of for c in name) else name.encode()
                              for name in self.a_tokens.names])
@@ -92,8 +94,7 @@ class Aligner:
         """Ids of every text in A and in B; none where either doesn't spell a space and the text."""
         spaced = pc.binary_join_element_wise("", pc.fill_null(texts, ""), " ")
         none = np.zeros(0, np.uint32)
-        for text, a, b in zip(spaced, self.a_tokens.known.texts(spaced, BLOCK_BYTES),
-                              self.b_tokens.known.texts(texts, BLOCK_BYTES)):
+        for text, a, b in zip(spaced, self.a_known.texts(spaced, BLOCK_BYTES), self.b_known.texts(texts, BLOCK_BYTES)):
             spelt = text.as_buffer()
             same = len(spelt) > 1 and self.a.join(a) == spelt and self.b.join(b) == spelt
             yield (a, b) if same else (none, none)
