@@ -33,8 +33,8 @@ from foliolake.llm.sentence_pieces import MARKER, pieces_of
 from foliolake.llm.text_pieces import gather, slices
 from foliolake.session import stage_table
 
-BLOCK_BYTES = 4_000_000  # of text in a block, beyond its first text
-KNOWN_WINDOWS = 250_000  # a worker's stores of aligned windows and of known words start anew beyond this many
+BLOCK_BYTES = 2_000_000  # of text in a block, beyond its first text
+KNOWN_WINDOWS = 120_000  # a worker's stores of aligned windows and of known words start anew beyond this many
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
