@@ -6,7 +6,7 @@ from the same inputs gives the same keys; dates use their yyyymmdd number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.functions.columns import date_key, first_per_key, iso_date
@@ -64,3 +64,20 @@ def calendar_index(dates: DataFrame) -> tuple[DataFrame, int]:
     consecutive day numbers instead of a range join.
     """
     return positions_and_count(dates.select("date_key", "date"), [F.col("date")], "day_idx")
+
+
+def asset_history(asset_feed: DataFrame) -> DataFrame:
+    """Every version of an instrument's name, class and sector with its validity period.
+
+    Of deliveries that share ticker and ``received_at`` the first by the three texts counts
+    (NULL last).  A delivery that differs from the one before starts a version, so a return to
+    earlier texts does too and a re-send doesn't; NULL equals NULL.
+    """
+    texts = ["name", "asset_class", "sector"]
+    counted = first_per_key(asset_feed.select("ticker", "received_at", *texts), ["ticker", "received_at"],
+                            [F.col(c).asc_nulls_last() for c in texts])
+    w = Window.partitionBy("ticker").orderBy("received_at")
+    same = F.struct(*texts).eqNullSafe(F.lag(F.struct(*texts)).over(w))
+    starts = counted.withColumn("_same", same).where(~F.col("_same"))
+    return starts.select("ticker", F.row_number().over(w).alias("version"), *texts,
+                         F.col("received_at").alias("valid_from"), F.lead("received_at").over(w).alias("valid_to"))

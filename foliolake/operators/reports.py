@@ -130,7 +130,7 @@ def latest_runs(run_log: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id").orderBy(
         F.col("logged_at").desc(), F.col("end_time").isNull().asc(),
         F.col("records_processed").desc_nulls_last(),
-        F.col("status").asc_nulls_last(), F.col("end_time").desc_nulls_last(),
+        F.col("status").asc_nulls_last(), F.col("end_time").asc_nulls_last(),
         F.col("start_time").asc_nulls_last(), F.col("logs").asc_nulls_last())
     return (run_log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
                    .select("run_id", "start_time", "end_time", "status", "records_processed",

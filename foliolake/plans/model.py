@@ -12,13 +12,16 @@ executor recomputes from the written copy rather than from the raw feeds.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.operators import cleaning, dimensions, facts, positions, quality, reports, risk
+from foliolake.functions.columns import utc_day
+from foliolake.operators import (cleaning, dimensions, facts, performance, positions, quality, reports, risk,
+                                 scenarios)
 from foliolake.sources import schemas
 from foliolake.session import stage_table
 from foliolake.sources.feeds import Feeds
@@ -288,6 +291,71 @@ class PortfolioWarehouse:
             "volatility_annual", "sharpe_ratio", "sortino_ratio", "historical_var_daily",
             "max_drawdown", "beta")
 
+    # --- performance, lots and scenarios ------------------------------------------
+
+    @cached_property
+    def time_weighted_returns(self) -> DataFrame:
+        trades = self.fact_transactions.join(self.staged("dim_dates").select("date_key", "date"), "date_key")
+        flows = performance.daily_flows(trades, self.staged("replayed_trades"), self.staged("fact_daily_prices"))
+        growth = performance.time_weighted_returns(self.portfolio_values_by_key, flows, self.calendar)
+        return self._portfolio_names(growth).select("portfolio_name", "date", "start_value", "bought", "sold",
+                                                    "end_value", "day_growth", "growth")
+
+    @cached_property
+    def open_lots(self) -> DataFrame:
+        dates = self.staged("dim_dates").select("date_key", "date")
+        lots = performance.open_lots(self.fact_transactions.join(dates, "date_key"), self.staged("replayed_trades"))
+        last = dates.agg(F.max("date")).first()[0]
+        return self._with_names(lots).select(
+            "transaction_id", "portfolio_name", "ticker", "date", "quantity", "price", "remaining_quantity",
+            F.datediff(F.lit(last).cast("date"), "date").alias("days_held"))
+
+    @cached_property
+    def scenario_days(self) -> DataFrame:
+        return scenarios.scenario_days(self.staged("dim_dates"), self.benchmark_series)
+
+    @cached_property
+    def present_holdings(self) -> DataFrame:
+        return self.last_holdings.select("portfolio_key", "asset_key", "market_value")
+
+    @cached_property
+    def scenario_parts(self) -> DataFrame:
+        moves = scenarios.asset_moves(self.staged("fact_daily_prices"), self.staged("scenario_days"))
+        return scenarios.scenario_parts(self.staged("present_holdings"), moves)
+
+    @cached_property
+    def portfolio_scenarios(self) -> DataFrame:
+        return scenarios.portfolio_scenarios(self.staged("present_holdings"), self.scenario_parts,
+                                             self.staged("scenario_days"))
+
+    @cached_property
+    def simulated_var(self) -> DataFrame:
+        found = scenarios.simulated_var(self.staged("portfolio_scenarios"), self.settings.confidence)
+        return self._portfolio_names(found).select("portfolio_name", "current_value", "scenarios",
+                                                   "simulated_var_daily", "worst_return", "worst_date")
+
+    @cached_property
+    def risk_contributions(self) -> DataFrame:
+        found = scenarios.risk_contributions(self.staged("present_holdings"), self.scenario_parts,
+                                             self.staged("portfolio_scenarios"))
+        return self._with_names(found).select("portfolio_name", "ticker", "market_value", "weight", "risk_share")
+
+    def known_at(self, moment: datetime) -> "PortfolioWarehouse":
+        """The warehouse as it stood at ``moment``: built from deliveries received before it."""
+        known = F.col("received_at") < F.lit(moment)
+        names = ["price_feed", "trade_feed", "raw_price_feed", "raw_trade_feed"]
+        feeds = replace(self.feeds, **{name: getattr(self.feeds, name).where(known) for name in names})
+        return PortfolioWarehouse(feeds, self.settings)
+
+    def restated_values(self, moment: datetime) -> DataFrame:
+        """Portfolio values of days before ``moment`` as known then, beside those of all deliveries."""
+        before = F.col("date") < utc_day(F.lit(moment))
+        then, now = (wh.portfolio_values.where(before).select(
+                         "portfolio_name", "date", F.col("portfolio_value").alias(f"{state}_value"),
+                         F.col("total_cost").alias(f"{state}_cost"))
+                     for wh, state in ((self.known_at(moment), "reported"), (self, "restated")))
+        return then.join(now, ["portfolio_name", "date"], "full")
+
     # --- reports --------------------------------------------------------------
 
     @cached_property

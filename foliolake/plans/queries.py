@@ -10,11 +10,12 @@ quarantine) write under the session's warehouse folder
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.operators import cleaning, orders, positions, quality, reports, risk
+from foliolake.operators import cleaning, dimensions, orders, positions, quality, reports, risk
 from foliolake.plans import refresh as refresh_jobs
 from foliolake.plans.incremental import PriceMerge, TradeMerge
 from foliolake.plans.model import PortfolioWarehouse
@@ -594,3 +595,36 @@ def upsert_trades(spark: SparkSession, folder: str, days_per_batch: int = 92) ->
     merge = TradeMerge(_store(spark), name=_per_feed("trade_merge", folder))
     merge.run(_wh(spark, folder).feeds.trade_feed, days_per_batch=days_per_batch)
     return merge.table()
+
+
+# --- performance, lots, scenarios and history ---------------------------------------------
+
+def simulated_var(spark: SparkSession, folder: str, confidence: float = 0.95, benchmark: str = "BMKX") -> DataFrame:
+    """Value at risk and worst day of present holdings over every past market day."""
+    return _wh(spark, folder, confidence=confidence, benchmark=benchmark).simulated_var
+
+
+def risk_contributions(spark: SparkSession, folder: str, benchmark: str = "BMKX") -> DataFrame:
+    """Share of each position in the risk of its portfolio's present holdings."""
+    return _wh(spark, folder, benchmark=benchmark).risk_contributions
+
+
+def time_weighted_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and cumulative growth of each portfolio with purchases and sales taken out."""
+    return _wh(spark, folder).time_weighted_returns
+
+
+def restated_values(spark: SparkSession, folder: str,
+                    known_at: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Portfolio values as known at a past moment beside those of all deliveries since."""
+    return _wh(spark, folder).restated_values(known_at)
+
+
+def open_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases with unsold units, the oldest being sold first, and the days they are held."""
+    return _wh(spark, folder).open_lots
+
+
+def asset_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each instrument's name, class and sector with its validity period."""
+    return dimensions.asset_history(_wh(spark, folder).feeds.asset_feed)

@@ -425,7 +425,9 @@ SELECT a.ticker, x.date, x.price, x.price_date
 FROM valuation x JOIN dim_assets a USING (asset_key)"""
 
 FACT_PORTFOLIO_HOLDINGS = _HOLDING_BASE + """
-SELECT (portfolio_key << 42) | (asset_key << 21) | (date - DATE '1900-01-01') AS holding_key,
+SELECT CAST((CAST(portfolio_key AS HUGEINT) * 2199023255552 * 4 + asset_key * 4194304
+              + (date - DATE '0001-01-01') + 9223372036854775808) % 18446744073709551616
+             - 9223372036854775808 AS BIGINT) AS holding_key,
        portfolio_key, asset_key, date_key, quantity, cost_basis, market_value,
        unrealized_gain_loss, CAST(year(date) AS INT) AS partition_year
 FROM holdings"""
@@ -658,7 +660,7 @@ SELECT run_id, timezone('UTC', start_time) AS start_time, timezone('UTC', end_ti
 FROM (SELECT *, row_number() OVER (PARTITION BY run_id
                                    ORDER BY logged_at DESC, end_time IS NULL,
                                             records_processed DESC NULLS LAST,
-                                            status ASC NULLS LAST, end_time DESC NULLS LAST,
+                                            status ASC NULLS LAST, end_time ASC NULLS LAST,
                                             start_time ASC NULLS LAST, logs ASC NULLS LAST) AS rn
       FROM run_log) r
 WHERE rn = 1"""
@@ -786,3 +788,97 @@ SELECT ticker, count(*) AS aligned_days,
 FROM areturns GROUP BY ticker"""
 
 STATEMENTS["asset_risk_summary"] = ASSET_RISK_SUMMARY
+
+
+# Present holdings and what each portfolio would have gained on every benchmark day but the first.
+_SCENARIO_BASE = _SERIES_BASE + """,
+present AS (
+    SELECT portfolio_key, asset_key, market_value, sum(market_value) OVER (PARTITION BY portfolio_key) AS value
+    FROM holdings WHERE date_key = (SELECT max(date_key) FROM dim_dates)
+),
+bench_days AS (SELECT date, lag(date) OVER (ORDER BY date) AS previous FROM bench),
+asset_moves AS (
+    SELECT g.asset_key, g.date, coalesce(n.close_price / p.close_price - 1, 0) AS move
+    FROM (SELECT a.asset_key, b.date, b.previous
+          FROM (SELECT DISTINCT asset_key FROM present) a CROSS JOIN bench_days b WHERE b.previous IS NOT NULL) g
+    ASOF LEFT JOIN fact_px n ON g.asset_key = n.asset_key AND g.date >= n.date
+    ASOF LEFT JOIN fact_px p ON g.asset_key = p.asset_key AND g.previous >= p.date
+),
+parts AS (
+    SELECT h.portfolio_key, h.asset_key, h.market_value, h.value, m.date, h.market_value * m.move AS part,
+           sum(h.market_value * m.move) OVER (PARTITION BY h.portfolio_key, m.date) AS total
+    FROM present h JOIN asset_moves m ON h.asset_key = m.asset_key
+)"""
+
+STATEMENTS["simulated_var"] = _SCENARIO_BASE + """
+SELECT p.portfolio_name, value AS current_value, count(*) AS scenarios,
+       quantile_cont(total / value, 0.05) AS simulated_var_daily,
+       min(total / value) AS worst_return, arg_min(date, total / value) AS worst_date
+FROM (SELECT DISTINCT ON (portfolio_key, date) portfolio_key, date, total, value FROM parts) x
+JOIN dim_portfolios p USING (portfolio_key) GROUP BY p.portfolio_name, value"""
+
+STATEMENTS["risk_contributions"] = _SCENARIO_BASE + """
+SELECT p.portfolio_name, a.ticker, market_value, market_value / value AS weight,
+       CASE WHEN var_samp(total) > 0 THEN covar_samp(part, total) / var_samp(total) END AS risk_share
+FROM parts JOIN dim_portfolios p USING (portfolio_key) JOIN dim_assets a USING (asset_key)
+GROUP BY p.portfolio_name, a.ticker, market_value, value"""
+
+STATEMENTS["time_weighted_returns"] = _SERIES_BASE + """,
+flows AS (
+    SELECT portfolio_key, date,
+           sum(CASE WHEN transaction_type = 'BUY' THEN total_amount ELSE 0 END) AS bought,
+           sum(CASE WHEN transaction_type = 'SELL' THEN price * (before - q) ELSE 0 END) AS sold
+    FROM (SELECT o.*, r.q, coalesce(lag(r.q) OVER (PARTITION BY o.portfolio_key, o.asset_key ORDER BY o.seq), 0) AS before
+          FROM ordered_tx o JOIN replay r USING (portfolio_key, asset_key, seq)) x
+    WHERE asset_key IN (SELECT asset_key FROM fact_px) GROUP BY portfolio_key, date
+),
+day_values AS (
+    SELECT p.portfolio_name, d.date, coalesce(f.bought, 0) AS bought, coalesce(f.sold, 0) AS sold,
+           coalesce(v.portfolio_value, 0) AS end_value,
+           coalesce(lag(v.portfolio_value) OVER (PARTITION BY p.portfolio_key ORDER BY d.date), 0) AS start_value
+    FROM dim_portfolios p CROSS JOIN dim_dates d
+    LEFT JOIN pvalues v ON v.portfolio_key = p.portfolio_key AND v.date = d.date
+    LEFT JOIN flows f ON f.portfolio_key = p.portfolio_key AND f.date = d.date
+)
+SELECT portfolio_name, date, start_value, bought, sold, end_value,
+       (end_value + sold) / (start_value + bought) AS day_growth,
+       product((end_value + sold) / (start_value + bought)) OVER (PARTITION BY portfolio_name ORDER BY date) AS growth
+FROM day_values WHERE start_value + bought > 0"""
+
+STATEMENTS["open_lots"] = _with(PRICES, TRADES, DIMS, FACTS, REPLAY) + """,
+lots AS (
+    SELECT o.*, coalesce(sum(CASE WHEN transaction_type = 'BUY' THEN quantity END) OVER w, 0) AS bought_so_far,
+           sum(CASE WHEN transaction_type = 'SELL' THEN before - q ELSE 0 END)
+               OVER (PARTITION BY portfolio_key, asset_key) AS sold
+    FROM (SELECT o.*, r.q, coalesce(lag(r.q) OVER (PARTITION BY o.portfolio_key, o.asset_key ORDER BY o.seq), 0) AS before
+          FROM ordered_tx o JOIN replay r USING (portfolio_key, asset_key, seq)) o
+    WINDOW w AS (PARTITION BY portfolio_key, asset_key ORDER BY seq)
+)
+SELECT transaction_id, portfolio_name, ticker, date, quantity, price,
+       least(quantity, bought_so_far - sold) AS remaining_quantity,
+       CAST((SELECT max(date) FROM dim_dates) - date AS INT) AS days_held
+FROM lots WHERE transaction_type = 'BUY' AND bought_so_far - sold >= 0.000001"""
+
+STATEMENTS["asset_history"] = """
+WITH counted AS (
+    SELECT DISTINCT ON (ticker, received_at) ticker, received_at, name, asset_class, sector FROM asset_feed
+    ORDER BY ticker, received_at, name NULLS LAST, asset_class NULLS LAST, sector NULLS LAST
+),
+starts AS (
+    SELECT * FROM counted WINDOW w AS (PARTITION BY ticker ORDER BY received_at)
+    QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+         OR asset_class IS DISTINCT FROM lag(asset_class) OVER w OR sector IS DISTINCT FROM lag(sector) OVER w
+)
+SELECT ticker, row_number() OVER w AS version, name, asset_class, sector,
+       timezone('UTC', received_at) AS valid_from, timezone('UTC', lead(received_at) OVER w) AS valid_to
+FROM starts WINDOW w AS (PARTITION BY ticker ORDER BY received_at)"""
+
+_KNOWN_VALUES = PORTFOLIO_VALUES.replace("price_feed", "known_prices").replace("trade_feed", "known_trades")
+STATEMENTS["restated_values"] = f"""
+WITH known_prices AS (SELECT * FROM price_feed WHERE received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+known_trades AS (SELECT * FROM trade_feed WHERE received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+reported AS ({_KNOWN_VALUES}),
+restated AS ({PORTFOLIO_VALUES})
+SELECT portfolio_name, date, r.portfolio_value AS reported_value, r.total_cost AS reported_cost,
+       s.portfolio_value AS restated_value, s.total_cost AS restated_cost
+FROM reported r FULL JOIN restated s USING (portfolio_name, date) WHERE date < DATE '2025-01-01'"""

@@ -4,7 +4,8 @@ Replaced tables are versioned: each write goes to a folder of its own and become
 visible when it is published, several tables at once.  Readers keep the version they
 started with, jobs can run side by side, and a job that fails leaves the last
 published tables as they were.  Older versions stay until the owner of the folder
-clears them.  Audit tables are append-only, and merges overwrite single partitions.
+clears them.  Audit tables are append-only, each append in a folder of its own, so jobs
+that append at the same time don't share any file.  Merges overwrite single partitions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from foliolake.session import join_path
 from foliolake.sources import schemas
 
 VERSIONS = "table_versions"
+APPENDED = "appended"  # partition column that tells appends apart; readers don't see it
 VERSIONS_SCHEMA = "table_name string, version string, published_at timestamp"
 
 
@@ -64,7 +66,7 @@ class WarehouseStore:
         folder = join_path(self.root, name, version) if version else join_path(self.root, name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         found = reader.parquet(folder)
-        return found.select(*schema.names) if isinstance(schema, StructType) else found
+        return found.select(*schema.names) if isinstance(schema, StructType) else found.drop(APPENDED)
 
     def write_version(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version that nobody reads before it is published."""
@@ -78,8 +80,7 @@ class WarehouseStore:
         """Make written versions the current ones, all with one small write."""
         now = _dt.datetime.now(_dt.timezone.utc)
         rows = [(name, version, now) for name, version in versions.items()]
-        self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            join_path(self.root, VERSIONS))
+        self.append(VERSIONS, self.spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1))
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write ``df`` as the whole new content of table ``name``."""
@@ -91,11 +92,11 @@ class WarehouseStore:
            .partitionBy(*partition_by).parquet(join_path(self.root, name)))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to an append-only table."""
-        df.write.mode("append").parquet(join_path(self.root, name))
+        """Add rows to an append-only table, as a partition of their own."""
+        df.write.parquet(join_path(self.root, name, f"{APPENDED}=rows-{os.urandom(8).hex()}"))
 
     def create_tables(self) -> None:
         """Create every warehouse table that does not exist yet, empty; safe to repeat."""
         for name, schema in schemas.WAREHOUSE_TABLES.items():
             if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.mode("append").parquet(join_path(self.root, name))
+                self.append(name, self.spark.createDataFrame([], schema))
