@@ -628,3 +628,8 @@ def open_lots(spark: SparkSession, folder: str) -> DataFrame:
 def asset_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each instrument's name, class and sector with its validity period."""
     return dimensions.asset_history(_wh(spark, folder).feeds.asset_feed)
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse and publish the stored reports over its saved tables."""
+    return refresh_jobs.publish_reports(spark, _wh(spark, folder).feeds, _store(spark))

@@ -10,6 +10,7 @@ written rows.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from foliolake.operators import quality, reports
 from foliolake.plans.model import PortfolioWarehouse, Settings
+from foliolake.plans.sql_api import sql_query, statement
 from foliolake.sources import schemas
 from foliolake.sources.feeds import Feeds, nan_as_null
 from foliolake.sources.store import WarehouseStore
@@ -90,7 +92,7 @@ def quality_log_rows(report: DataFrame, outliers: DataFrame, run_id: str,
              "positive_quantity_check", "price_null_check"]
     slot = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r), F.lit(i + 1))])
     listed = quality.outlier_details(outliers).first()[0]
-    generic = F.format_string("Found %d rows failing %s.", F.col("failure_count"), F.col("rule_name"))
+    generic = F.concat(F.col("failure_count").cast("string"), F.lit(" delivered rows to look into"))
     details = (F.when((F.col("rule_name") == "price_outlier_check") & (F.col("failure_count") > 0),
                       F.lit(listed))
                 .when(F.col("rule_name") == "price_outlier_check", F.lit("Every close is under its cap."))
@@ -121,6 +123,7 @@ def audit_quality_log(store: WarehouseStore, feeds: Feeds) -> DataFrame:
     return feeds.quality_log.unionByName(store.read("data_quality_logs", schemas.DATA_QUALITY_LOGS))
 
 
+QUALITY_HISTORY = "quality_history"
 RUN_RECORDS = "pipeline_run_records"
 
 
@@ -219,7 +222,48 @@ def refresh_warehouse(spark: SparkSession, feeds: Feeds, store: WarehouseStore,
         return counts.select(F.lit(run_id).alias("run_id"), "table_name",
                              F.col("row_count").cast("bigint").alias("row_count"))
     except Exception as exc:
-        log.append(f"ERROR: refresh failed: {exc}")
+        log.append(f"stopped by {type(exc).__name__}: {exc}")
         record_run(store, run_id, start, run_clock(), "FAILED", 0, "\n".join(log))
         save_runs(store, feeds)
         raise
+
+
+# --- reports ---------------------------------------------------------------------
+
+REPORTS = ["holdings_snapshot", "quality_audit"]
+
+
+def saved_views(store: WarehouseStore, feeds: Feeds, text: str) -> None:
+    """Register the saved tables that ``text`` names as temporary views.
+
+    The quality history is saved first, delivered and own results together, so that
+    statements see it as one table.
+    """
+    for name in schemas.WAREHOUSE_TABLES:
+        if not re.search(rf"\b{name}\b", text, re.IGNORECASE):
+            continue
+        if name == "data_quality_logs":
+            store.replace(QUALITY_HISTORY, audit_quality_log(store, feeds).select(*schemas.DATA_QUALITY_LOGS.names))
+            saved = store.read(QUALITY_HISTORY, schemas.DATA_QUALITY_LOGS)
+        else:
+            saved = store.read(name)
+        saved.createOrReplaceTempView(name)
+
+
+def publish_reports(spark: SparkSession, feeds: Feeds, store: WarehouseStore, run_id: str | None = None,
+                    settings: Settings | None = None) -> DataFrame:
+    """Refresh the warehouse, then write the result of each stored report statement as a table.
+
+    The statements read the saved tables.  All reports are published together, so readers
+    see those of one refresh; when the refresh or a statement fails, the earlier ones stay
+    and the error is raised.  Returns (report_name, row_count).
+    """
+    refresh_warehouse(spark, feeds, store, run_id, settings)
+    versions = {}
+    for name in REPORTS:
+        text = statement(name)
+        saved_views(store, feeds, text)
+        versions[f"report_{name}"] = store.write_version(f"report_{name}", sql_query(spark, text))
+    store.publish(versions)
+    counted = [(name, store.read(f"report_{name}").count()) for name in REPORTS]
+    return spark.createDataFrame(counted, "report_name string, row_count long")

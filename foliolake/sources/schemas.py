@@ -101,6 +101,12 @@ PIPELINE_RUNS = _schema(
     "run_id STRING, start_time TIMESTAMP, end_time TIMESTAMP, status STRING, "
     "records_processed BIGINT, logs STRING")
 
+# Trades made from streamed orders, staged as they arrive.
+STREAMED_ORDER_TRADES = _schema(
+    "transaction_id STRING, portfolio_name STRING, ticker STRING, transaction_type STRING, "
+    "quantity DOUBLE, price DOUBLE, transaction_date STRING, provider STRING, "
+    "submitted_at TIMESTAMP")
+
 WAREHOUSE_TABLES = {
     "stg_raw_prices": STG_RAW_PRICES,
     "stg_raw_transactions": STG_RAW_TRANSACTIONS,

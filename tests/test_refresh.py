@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from foliolake.operators import reports
 from foliolake.plans import refresh
+from foliolake.plans.model import PortfolioWarehouse
 from foliolake.sources.feeds import Feeds
 from foliolake.sources.store import WarehouseStore
 
@@ -65,3 +68,40 @@ def test_a_failed_build_leaves_the_published_tables(spark, tmp_path):
     store.replace("levels", spark.range(3))
     store.write_version("levels", spark.range(9))
     assert store.read("levels").count() == 3
+
+
+def test_jobs_publish_and_append_side_by_side(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path))
+
+    def job(i):
+        store.replace(f"table_{i}", spark.range(i))
+        store.append("history", spark.range(i, i + 1))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(job, range(8)))
+    assert [store.read(f"table_{i}").count() for i in range(8)] == list(range(8))
+    assert sorted(r.id for r in store.read("history").collect()) == list(range(8))
+    assert store.read("history").columns == ["id"]
+
+
+def test_reports_over_saved_tables(spark, data_root, monkeypatch):
+    feeds = Feeds.from_folder(spark, os.path.join(data_root, "sf0.001"))
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    counts = {r.report_name: r.row_count for r in refresh.publish_reports(spark, feeds, store, "cccc0001").collect()}
+    holdings = [tuple(r) for r in store.read("report_holdings_snapshot").collect()]
+    expected = PortfolioWarehouse(feeds)
+    snapshot = reports.holdings_snapshot(expected.last_holdings, expected.dim_portfolios, expected.dim_assets)
+    assert sorted(holdings) == sorted(tuple(r) for r in snapshot.collect())
+    assert counts == {"holdings_snapshot": len(holdings), "quality_audit": 20}
+    audit = store.read("report_quality_audit")
+    own = store.read("data_quality_logs").where("run_id = 'cccc0001'").select(*audit.columns)
+    assert own.count() == 5 and own.exceptAll(audit).count() == 0
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("made to fail")
+
+    monkeypatch.setattr(refresh, "build_star_schema", broken)
+    before = store.current_version("report_holdings_snapshot")
+    with pytest.raises(RuntimeError):
+        refresh.publish_reports(spark, feeds, store, "cccc0002")
+    assert store.current_version("report_holdings_snapshot") == before
