@@ -24,7 +24,6 @@ from foliolake.llm.labelled import labelled_texts
 # characters each, to the driver; scoring covers whole texts of any size.
 DICTIONARY_TEXTS = 1500
 CALIBRATION_TEXTS = 3000
-SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 112 * 1024
 # Every block starts from the dictionary, so a long text does not outgrow it.
 BLOCK_BYTES = 2048
@@ -110,12 +109,13 @@ def fit_texts(good: list[bytes], bad: list[bytes]) -> QualityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "quality") -> QualityModel:
+        label_col: str = "quality", per_class: int = DICTIONARY_TEXTS + CALIBRATION_TEXTS) -> QualityModel:
     """Fit on a bounded sample of labelled documents (label 1: good, 0: bad).
 
-    At most ``DICTIONARY_TEXTS + CALIBRATION_TEXTS`` of each label; see ``labelled_texts`` for which.
+    At most ``per_class`` of each label; see ``labelled_texts`` for which.  With fewer than
+    four texts of a kind, label more before using the scores: they all equal the base rate.
     """
-    sample = labelled_texts(docs, labels, label_col, DICTIONARY_TEXTS + CALIBRATION_TEXTS, SAMPLE_CHARS, id_col, text_col)
+    sample = labelled_texts(docs, labels, label_col, per_class, id_col, text_col)
     good, bad = ([text.encode() for text, label in sample if label == kind] for kind in (1, 0))
     return fit_texts(good, bad)
 

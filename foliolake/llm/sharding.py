@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 6
 ROWS_PER_BUCKET = 200_000
-# A walk leaves the numbers beyond n within this many steps, but for a chance of
-# about n**(-STEPS/2); such a row raises an error instead of getting a wrong place.
-STEPS = 24
+STEPS = 24  # nearly every walk ends within these; the rest go on to the longest possible walk
 
 
 def number_rows(df: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
@@ -64,10 +62,14 @@ def _feistel(number: Column, a: int, b: int, seed: int) -> Column:
 def permuted(number: Column, total: int, seed: int = 0) -> Column:
     """The place of ``number`` in a keyed permutation of 0..total-1 (cycle walking)."""
     a, b = _halves(total)
-    walk = F.aggregate(
-        F.sequence(F.lit(1), F.lit(STEPS)), _feistel(number, a, b, seed),
-        lambda at, _: F.when(at < F.lit(total), at).otherwise(_feistel(at, a, b, seed)))
-    return walk
+
+    def walk(start: Column, steps: int) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start,
+                           lambda at, _: F.when(at < F.lit(total), at).otherwise(_feistel(at, a, b, seed)))
+
+    # A walk meets each number beyond the rows at most once, and there are fewer than ``a``.
+    place = walk(_feistel(number, a, b, seed), STEPS)
+    return F.when(place < F.lit(total), place).otherwise(walk(place, a))
 
 
 def shard_rows(df: DataFrame, keys: list[str], shards: int, seed: int = 0) -> DataFrame:
@@ -80,11 +82,11 @@ def shard_rows(df: DataFrame, keys: list[str], shards: int, seed: int = 0) -> Da
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    numbered, total = number_rows(df.drop("shard", "slot", "row_number"), keys)
-    place = numbered.withColumn("_place", permuted(F.col("row_number"), total, seed))
-    checked = F.when(F.col("_place") < total, F.col("_place")).otherwise(
-        F.raise_error(F.lit("cycle walk did not end")).cast("long"))
-    return (place.withColumn("_place", checked)
-            .withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards).cast("long"))
-            .drop("_place", "row_number"))
+    kept = [c for c in df.columns if c not in ("shard", "slot", "row_number")]
+    # The row travels as one value, so that its column names can't clash with those used here.
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
+                     *[F.col(k).alias(f"key_{i}") for i, k in enumerate(keys)])
+    numbered, total = number_rows(rows, [f"key_{i}" for i in range(len(keys))])
+    placed = numbered.select("row", permuted(F.col("row_number"), total, seed).alias("place"))
+    return placed.select("row.*", (F.col("place") % shards).cast("int").alias("shard"),
+                         F.floor(F.col("place") / shards).cast("long").alias("slot"))

@@ -24,7 +24,6 @@ SENTENCE_ENDS = ".!?\n"
 # Training reads at most this many labelled documents per class, of at most this many
 # characters each, to the driver; the fitted model then scores whole texts of any size.
 SAMPLE_PER_CLASS = 3000
-SAMPLE_CHARS = 20_000
 SLICE = 300  # training texts that are split into words at a time
 
 
@@ -35,10 +34,15 @@ class ToxicityModel:
     vocabulary: list[str]
     weights: np.ndarray
     bias: float
+    base_rate: float | None = None  # of a model that learned from labels of one kind: what every text scores
 
     def sentences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of every sentence in a row, and where each text's sentences start."""
         place, sentence, starts = _sentence_words(texts, pa.array(self.vocabulary, pa.large_string()))
+        if self.base_rate is not None:
+            odds = np.full(starts[-1], -50.0)
+            odds[starts[:-1]] = np.log(self.base_rate / (1 - self.base_rate))
+            return odds, starts
         return _log_odds(self.bias, self.weights, place, sentence, starts[-1]), starts
 
 
@@ -89,12 +93,12 @@ def fit_texts(texts: list[str], toxic: np.ndarray, steps: int = 200, min_docs: i
 
     Only features of at least ``min_docs`` texts whose share among toxic texts exceeds
     that among the others by ``min_score`` standard errors get a weight.  With labels
-    of one kind only, every sentence gets the log-odds of the smoothed base rate.
+    of one kind only, every text scores the smoothed base rate.
     """
     toxic = np.asarray(toxic, float)
     rate = (toxic.sum() + 1) / (len(toxic) + 2)
     if not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel([""], np.zeros(1), float(np.log(rate / (1 - rate))))
+        return ToxicityModel([""], np.zeros(1), 0.0, float(rate))
     slices = [(a, pa.array(texts[a : a + SLICE], pa.large_string())) for a in range(0, len(texts), SLICE)]
     counted = pa.concat_tables([_text_counts(part, toxic[a : a + SLICE]) for a, part in slices])
     counted = counted.group_by("feature").aggregate([("n", "sum"), ("positive", "sum")])
@@ -129,9 +133,9 @@ def fit_texts(texts: list[str], toxic: np.ndarray, steps: int = 200, min_docs: i
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic") -> ToxicityModel:
-    """Fit on at most ``SAMPLE_PER_CLASS`` documents of each label; see ``labelled_texts`` for which."""
-    sample = labelled_texts(docs, labels, label_col, SAMPLE_PER_CLASS, SAMPLE_CHARS, id_col, text_col)
+        label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+    """Fit on at most ``per_class`` documents of each label; see ``labelled_texts`` for which."""
+    sample = labelled_texts(docs, labels, label_col, per_class, id_col, text_col)
     return fit_texts([text for text, _ in sample], np.array([label for _, label in sample]))
 
 

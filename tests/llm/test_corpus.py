@@ -95,6 +95,28 @@ def test_shards_take_repeated_and_null_rows(spark):
     assert {(r.shard, r.slot) for r in sharding.shard_rows(df, ["id"], 2).collect()} == {(p % 2, p // 2) for p in range(5)}
 
 
+def test_shards_keep_every_other_column(spark):
+    names = ["id", "_bucket", "_within", "_offset", "_place", "key_0", "row", "place"]
+    df = spark.createDataFrame([(i, *"abcdefg") for i in range(9)], ", ".join([f"{names[0]} long", *(f"{n} string" for n in names[1:])]))
+    found = sharding.shard_rows(df, ["id"], 2)
+    assert found.columns == [*names, "shard", "slot"]
+    assert sorted(tuple(r)[:8] for r in found.collect()) == [(i, *"abcdefg") for i in range(9)]
+
+
+def test_long_walks_end_at_the_same_place(spark, monkeypatch):
+    df = spark.range(500)
+    places = sorted(sharding.shard_rows(df, ["id"], 1).collect())
+    monkeypatch.setattr(sharding, "STEPS", 1)
+    assert sorted(sharding.shard_rows(df, ["id"], 1).collect()) == places
+
+
+def test_toxicity_learned_from_one_label(spark, docs):
+    """Made-up labels: every labelled text is toxic."""
+    model = toxicity.fit(docs, spark.createDataFrame([(i, 1) for i in range(12, 30)], "doc_id long, toxic int"))
+    scores = {round(r.score, 9) for r in toxicity.score(docs, model).collect()}
+    assert scores == {round(model.base_rate, 9)} and model.base_rate > 0.9
+
+
 def test_repeated_strings(docs, texts, empty):
     expected = brute.repeats(texts, 50)
     for r in substring_dedup.remove_repeats(docs).collect():
@@ -285,11 +307,11 @@ def test_labelled_sample_is_bounded_and_whole(spark):
     labels = spark.createDataFrame([(i, i % 2, "a") for i in range(50)] + [(1, 1, "b"), (None, 1, "c"), (2, None, "d"), (60, 0, "e"),
                                                                             (61, 0, "f"), (62, 0, "g"), (99, 0, "h")],
                                    "doc_id long, toxic int, text string")
-    rows = labelled_texts(docs, labels, "toxic", 100, 50)
-    assert sorted(rows) == sorted((f"text {i}", i % 2) for i in range(50))
-    few = labelled_texts(docs, labels, "toxic", 10, 50)
+    rows = labelled_texts(docs, labels, "toxic", 100)
+    assert sorted(rows) == sorted([(f"text {i}", i % 2) for i in range(50)] + [("y" * 99, 0)])
+    few = labelled_texts(docs, labels, "toxic", 10)
     assert set(few) < set(rows) and sum(label for _, label in few) <= 10 and len(few) <= 20
-    assert labelled_texts(docs.limit(0), labels, "toxic", 10, 50) == []
+    assert labelled_texts(docs.limit(0), labels, "toxic", 10) == []
 
 
 def test_slices_keep_every_text_in_order():
