@@ -169,6 +169,18 @@ def value_positions(positions: DataFrame, prices: DataFrame) -> DataFrame:
                          "price", "price_date")
 
 
+def last_holdings(replayed: DataFrame, prices: DataFrame) -> DataFrame:
+    """Open positions on the last calendar date, from each position's last trade and each
+    asset's last close: what the daily holdings show for that date, without their history."""
+    state = F.max_by(F.struct("quantity_after", "cost_after"), F.struct("date", "transaction_id"))
+    held = (replayed.groupBy("portfolio_key", "asset_key").agg(state.alias("_s"))
+                    .select("portfolio_key", "asset_key", F.col("_s.quantity_after").alias("quantity"),
+                            F.col("_s.cost_after").alias("cost_basis")).where("quantity > 0"))
+    closes = prices.groupBy("asset_key").agg(F.max_by("close_price", "date_key").alias("_close"))
+    return held.join(closes, "asset_key").select("portfolio_key", "asset_key", "quantity", "cost_basis",
+                                                 (F.col("quantity") * F.col("_close")).alias("market_value"))
+
+
 def fact_portfolio_holdings(valued: DataFrame) -> DataFrame:
     """Daily holdings fact: one row per open position and calendar day."""
     return valued.select(

@@ -9,17 +9,6 @@ from pyspark.sql.types import StructType
 from foliolake.functions.columns import utc_day
 
 
-def on_last_date(holdings: DataFrame, dates: DataFrame) -> DataFrame:
-    """Holdings on the greatest date string of the date dimension.
-
-    The last date is one scalar aggregate; joining on it keeps the plan lazy and
-    lets the filter reach the holdings scan.
-    """
-    last = dates.agg(F.max("date_string").alias("date_string"))
-    last_key = last.join(dates.select("date_string", "date_key"), "date_string").select("date_key")
-    return holdings.join(last_key, "date_key", "left_semi")
-
-
 def holdings_snapshot(last_holdings: DataFrame, portfolios: DataFrame, assets: DataFrame) -> DataFrame:
     """Open positions on the last date with names, cost and value rounded to cents,
     largest value first."""

@@ -360,7 +360,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def last_holdings(self) -> DataFrame:
-        return reports.on_last_date(self.fact_portfolio_holdings, self.staged("dim_dates"))
+        return positions.last_holdings(self.staged("replayed_trades"), self.staged("fact_daily_prices"))
 
     @cached_property
     def allocation(self) -> DataFrame:
