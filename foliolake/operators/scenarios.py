@@ -1,4 +1,4 @@
-"""What present holdings would have gained or lost on every past market day.
+"""What holdings gained or lost, or would have, on every past market day, and what may follow.
 
 Scenario days are the benchmark's trading days.  An asset moves on a scenario day if it had
 a close since the one before, so moves are kept only where there are any; a position has no
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliolake.functions.columns import normal_quantile
 from foliolake.functions.quantiles import interpolated_quantiles
 
 
@@ -97,3 +98,73 @@ def risk_contributions(holdings: DataFrame, parts: DataFrame, scenarios: DataFra
                     .select("portfolio_key", "asset_key", "market_value",
                             (F.col("market_value") / F.col("current_value")).alias("weight"),
                             share.alias("risk_share")))
+
+
+def daily_results(valued: DataFrame, moves: DataFrame, days: DataFrame) -> DataFrame:
+    """``portfolio_key, scenario, result``: what the holdings of the benchmark day before gained or
+    lost, relative to their value.  ``valued`` numbers benchmark days from 1 in ``day_idx``, so
+    holdings of day n meet the moves of scenario n."""
+    last = days.agg(F.max("scenario")).first()[0] or 0
+    held = valued.where(F.col("day_idx") <= last).select(
+        "portfolio_key", "asset_key", F.col("day_idx").alias("scenario"), "market_value")
+    gain = F.col("market_value") * F.coalesce("move", F.lit(0.0))
+    return (held.join(moves, ["asset_key", "scenario"], "left").groupBy("portfolio_key", "scenario")
+                .agg(F.try_divide(F.sum(gain), F.sum("market_value")).alias("result"))
+                .where("result IS NOT NULL"))
+
+
+def backtest_var(results: DataFrame, confidence: float = 0.95, window: int = 252) -> DataFrame:
+    """Days on which a portfolio lost more than the ``window`` results before had foretold.
+
+    Each tested day has two forecasts: the interpolated low quantile of those results, and the
+    one of a normal distribution with their mean and deviation.  The windows run over one row a
+    day for each portfolio.
+    """
+    by_day = Window.partitionBy("portfolio_key").orderBy("scenario")
+    before = by_day.rowsBetween(-window, -1)
+    result = F.col("result")
+    normal = F.avg(result).over(before) + F.lit(normal_quantile(1 - confidence)) * F.stddev_samp(result).over(before)
+    tested = results.select(
+        "portfolio_key", "result", F.row_number().over(by_day).alias("_day"),
+        F.percentile(result, F.lit(1 - confidence)).over(before).alias("historical"),
+        normal.alias("parametric")).where(F.col("_day") > window)
+    return tested.groupBy("portfolio_key").agg(
+        F.count(F.lit(1)).alias("tested_days"), (F.count(F.lit(1)) * F.lit(1 - confidence)).alias("expected_breaches"),
+        F.count_if(result < F.col("historical")).alias("historical_breaches"),
+        F.count_if(result < F.col("parametric")).alias("parametric_breaches"))
+
+
+OUTLOOK_SCHEMA = ("portfolio_key long, current_value double, total_cost double, target_roi double, "
+                  "target_chance double, low_value double, median_value double, high_value double")
+
+
+def target_outlook(scenarios: DataFrame, goals: DataFrame, days: int = 252, paths: int = 40_000) -> DataFrame:
+    """Chance that a portfolio reaches its target, and the 5 %, 50 % and 95 % points of its value,
+    after ``days`` days drawn at random, with replacement, from its scenarios.
+
+    ``goals`` holds (portfolio_key, total_cost, target_roi); without a target the chance is NULL.
+    The figures come from ``paths`` simulated futures: a chance is then off by 0.0025 or less in
+    two of three cases.  Draws depend on the portfolio's key alone, so a repeated task gives the
+    same figures.  A group holds one row per scenario day, and memory is one number per path.
+    """
+    def simulate(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values("scenario")
+        first = pdf.iloc[0]
+        growths = 1 + pdf["total"].to_numpy() / first["current_value"]
+        random = np.random.default_rng(int(first["portfolio_key"]))
+        values = np.full(paths, first["current_value"])
+        for _ in range(days):
+            values *= growths[random.integers(0, len(growths), paths)]
+        target = first["total_cost"] * (1 + first["target_roi"]) if pd.notna(first["target_roi"]) else None
+        low, median, high = np.quantile(values, [0.05, 0.5, 0.95])
+        return pd.DataFrame([{
+            "portfolio_key": int(first["portfolio_key"]), "current_value": first["current_value"],
+            "total_cost": first["total_cost"], "target_roi": first["target_roi"],
+            "target_chance": None if target is None else float((values >= target).mean()),
+            "low_value": low, "median_value": median, "high_value": high}])
+
+    rows = scenarios.select("portfolio_key", "current_value", "scenario", "total").join(goals, "portfolio_key")
+    return rows.groupBy("portfolio_key").applyInPandas(simulate, OUTLOOK_SCHEMA)

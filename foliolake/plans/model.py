@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.columns import utc_day
-from foliolake.operators import (cleaning, dimensions, facts, performance, positions, quality, reports, risk,
-                                 scenarios)
+from foliolake.operators import (cleaning, dimensions, facts, performance, periods, positions, quality, reports,
+                                 risk, scenarios)
 from foliolake.sources import schemas
 from foliolake.session import stage_table
 from foliolake.sources.feeds import Feeds
@@ -200,14 +200,22 @@ class PortfolioWarehouse:
         return self._with_names(self.open_positions).select(
             "portfolio_name", "ticker", "date", "quantity", "cost_basis")
 
+    @cached_property
+    def initial_prices(self) -> DataFrame:
+        return (self.dim_assets.select("asset_key", "ticker")
+                    .join(self.feeds.asset_params.select("ticker", "initial_price"), "ticker")
+                    .select("asset_key", "initial_price"))
+
     @cached_property
     def asof_price_grid(self) -> DataFrame:
-        fallback = (self.dim_assets.select("asset_key", "ticker")
-                        .join(self.feeds.asset_params.select("ticker", "initial_price"), "ticker")
-                        .select("asset_key", "initial_price"))
         return positions.asof_prices(self.staged("fact_daily_prices"), self.calendar,
                                      self.calendar_days,
-                                     fallback, self.settings.default_price)
+                                     self.initial_prices, self.settings.default_price)
+
+    def valued_at_ends(self, spans: DataFrame) -> DataFrame:
+        """Holdings on the last date of each period."""
+        return periods.valued_at_ends(self.staged("replayed_trades"), self.staged("fact_daily_prices"), spans,
+                                      self.initial_prices, self.settings.default_price)
 
     @cached_property
     def asof_prices(self) -> DataFrame:
@@ -310,6 +318,15 @@ class PortfolioWarehouse:
             "transaction_id", "portfolio_name", "ticker", "date", "quantity", "price", "remaining_quantity",
             F.datediff(F.lit(last).cast("date"), "date").alias("days_held"))
 
+    @cached_property
+    def monthly_statements(self) -> DataFrame:
+        dates = self.staged("dim_dates")
+        months = periods.month_periods(dates)
+        trades = self.fact_transactions.join(dates.select("date_key", "date"), "date_key")
+        found = periods.monthly_statements(self.valued_at_ends(months), trades, self.staged("replayed_trades"),
+                                           self.staged("fact_daily_prices"), months)
+        return self._with_names(found).select("portfolio_name", "ticker", "year", "month", *periods.BALANCES, "gain")
+
     @cached_property
     def scenario_days(self) -> DataFrame:
         return scenarios.scenario_days(self.staged("dim_dates"), self.benchmark_series)
@@ -318,10 +335,13 @@ class PortfolioWarehouse:
     def present_holdings(self) -> DataFrame:
         return self.last_holdings.select("portfolio_key", "asset_key", "market_value")
 
+    @cached_property
+    def asset_moves(self) -> DataFrame:
+        return scenarios.asset_moves(self.staged("fact_daily_prices"), self.staged("scenario_days"))
+
     @cached_property
     def scenario_parts(self) -> DataFrame:
-        moves = scenarios.asset_moves(self.staged("fact_daily_prices"), self.staged("scenario_days"))
-        return scenarios.scenario_parts(self.staged("present_holdings"), moves)
+        return scenarios.scenario_parts(self.staged("present_holdings"), self.asset_moves)
 
     @cached_property
     def portfolio_scenarios(self) -> DataFrame:
@@ -340,6 +360,23 @@ class PortfolioWarehouse:
                                              self.staged("portfolio_scenarios"))
         return self._with_names(found).select("portfolio_name", "ticker", "market_value", "weight", "risk_share")
 
+    def backtest_var(self, window: int = 252) -> DataFrame:
+        """Breaches of each portfolio's value at risk, foretold from the ``window`` days before."""
+        days = self.staged("scenario_days")
+        held = self.valued_at_ends(periods.benchmark_periods(self.staged("dim_dates"), days))
+        found = scenarios.backtest_var(scenarios.daily_results(held, self.asset_moves, days),
+                                       self.settings.confidence, window)
+        return self._portfolio_names(found).select("portfolio_name", "tested_days", "expected_breaches",
+                                                   "historical_breaches", "parametric_breaches")
+
+    def target_outlook(self, days: int = 252) -> DataFrame:
+        """Chance of each portfolio to reach its target return, and the range of its later value."""
+        cost = self.last_holdings.groupBy("portfolio_key").agg(F.sum("cost_basis").alias("total_cost"))
+        goals = cost.join(self.dim_portfolios.select("portfolio_key", "target_roi"), "portfolio_key")
+        found = scenarios.target_outlook(self.staged("portfolio_scenarios"), goals, days)
+        return self._portfolio_names(found).select("portfolio_name", "current_value", "total_cost", "target_roi",
+                                                   "target_chance", "low_value", "median_value", "high_value")
+
     def known_at(self, moment: datetime) -> "PortfolioWarehouse":
         """The warehouse as it stood at ``moment``: built from deliveries received before it."""
         known = F.col("received_at") < F.lit(moment)

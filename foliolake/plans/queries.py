@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.operators import cleaning, dimensions, orders, positions, quality, reports, risk
+from foliolake.operators import cleaning, dimensions, orders, positions, quality, repair, reports, risk
 from foliolake.plans import refresh as refresh_jobs
 from foliolake.plans.incremental import PriceMerge, TradeMerge
 from foliolake.plans.model import PortfolioWarehouse
@@ -63,6 +63,22 @@ def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("quarantine_trades")
 
 
+def repair_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt names, sides and dates with their repairs; writes both repaired feeds as tables.
+
+    The repairs are written first, so the feeds are repaired by the very rows returned.
+    """
+    feeds, store = _wh(spark, folder).feeds, _store(spark)
+    raw = {"price_feed": feeds.raw_price_feed, "trade_feed": feeds.raw_trade_feed}
+    names = repair.known_names(feeds.asset_feed, feeds.portfolio_register, feeds.provider_register)
+    versions = {"feed_repairs": store.write_version("feed_repairs", repair.feed_repairs(raw, names))}
+    repairs = store.read("feed_repairs", version=versions["feed_repairs"])
+    for name, df in raw.items():
+        versions[f"repaired_{name}"] = store.write_version(f"repaired_{name}", repair.repaired_feed(name, df, repairs))
+    store.publish(versions)
+    return repairs
+
+
 def observed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct date texts of the raw price and trade feeds."""
     return _wh(spark, folder).observed_dates
@@ -609,6 +625,22 @@ def risk_contributions(spark: SparkSession, folder: str, benchmark: str = "BMKX"
     return _wh(spark, folder, benchmark=benchmark).risk_contributions
 
 
+def backtest_var(spark: SparkSession, folder: str, confidence: float = 0.95, window: int = 252,
+                 benchmark: str = "BMKX") -> DataFrame:
+    """Past days on which each portfolio lost more than its value at risk had foretold."""
+    return _wh(spark, folder, confidence=confidence, benchmark=benchmark).backtest_var(window)
+
+
+def target_outlook(spark: SparkSession, folder: str, days: int = 252, benchmark: str = "BMKX") -> DataFrame:
+    """How likely each portfolio reaches its target return, and the range its value may end in."""
+    return _wh(spark, folder, benchmark=benchmark).target_outlook(days)
+
+
+def monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening and closing balance, purchases, sales and gain of every position and month."""
+    return _wh(spark, folder).monthly_statements
+
+
 def time_weighted_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and cumulative growth of each portfolio with purchases and sales taken out."""
     return _wh(spark, folder).time_weighted_returns

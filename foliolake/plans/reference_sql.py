@@ -882,3 +882,93 @@ restated AS ({PORTFOLIO_VALUES})
 SELECT portfolio_name, date, r.portfolio_value AS reported_value, r.total_cost AS reported_cost,
        s.portfolio_value AS restated_value, s.total_cost AS restated_cost
 FROM reported r FULL JOIN restated s USING (portfolio_name, date) WHERE date < DATE '2025-01-01'"""
+
+
+STATEMENTS["monthly_statements"] = _HOLDING_BASE + """,
+months AS (
+    SELECT year, month, max(date) AS month_end, lag(max(date)) OVER (ORDER BY year, month) AS previous_end
+    FROM dim_dates GROUP BY year, month
+),
+moves AS (
+    SELECT o.*, r.q AS after, coalesce(lag(r.q) OVER (PARTITION BY o.portfolio_key, o.asset_key ORDER BY o.seq), 0) AS before
+    FROM ordered_tx o JOIN replay r USING (portfolio_key, asset_key, seq)
+),
+month_flows AS (
+    SELECT portfolio_key, asset_key, year(date) AS year, month(date) AS month,
+           sum(CASE WHEN transaction_type = 'BUY' THEN quantity ELSE 0 END) AS bought_quantity,
+           sum(CASE WHEN transaction_type = 'BUY' THEN total_amount ELSE 0 END) AS bought_amount,
+           sum(CASE WHEN transaction_type = 'SELL' THEN before - after ELSE 0 END) AS sold_quantity,
+           sum(CASE WHEN transaction_type = 'SELL' THEN price * (before - after) ELSE 0 END) AS sold_amount
+    FROM moves GROUP BY ALL
+),
+statements AS (
+    SELECT x.portfolio_key, x.asset_key, m.year, m.month, coalesce(o.quantity, 0) AS opening_quantity,
+           coalesce(f.bought_quantity, 0) AS bought_quantity, coalesce(f.sold_quantity, 0) AS sold_quantity,
+           coalesce(c.quantity, 0) AS closing_quantity, coalesce(o.market_value, 0) AS opening_value,
+           coalesce(f.bought_amount, 0) AS bought_amount, coalesce(f.sold_amount, 0) AS sold_amount,
+           coalesce(c.market_value, 0) AS closing_value
+    FROM (SELECT DISTINCT portfolio_key, asset_key FROM fact_tx
+          WHERE asset_key IN (SELECT asset_key FROM fact_px)) x CROSS JOIN months m
+    LEFT JOIN month_flows f ON f.portfolio_key = x.portfolio_key AND f.asset_key = x.asset_key
+                           AND f.year = m.year AND f.month = m.month
+    LEFT JOIN holdings o ON o.portfolio_key = x.portfolio_key AND o.asset_key = x.asset_key AND o.date = m.previous_end
+    LEFT JOIN holdings c ON c.portfolio_key = x.portfolio_key AND c.asset_key = x.asset_key AND c.date = m.month_end
+)
+SELECT p.portfolio_name, a.ticker, s.* EXCLUDE (portfolio_key, asset_key),
+       closing_value - opening_value + sold_amount - bought_amount AS gain
+FROM statements s JOIN dim_portfolios p USING (portfolio_key) JOIN dim_assets a USING (asset_key)
+WHERE opening_quantity + bought_quantity > 0"""
+
+STATEMENTS["backtest_var"] = _SERIES_BASE + f""",
+bench_days AS (SELECT date, lag(date) OVER (ORDER BY date) AS previous FROM bench),
+asset_moves AS (
+    SELECT g.asset_key, g.date, g.previous, coalesce(n.close_price / p.close_price - 1, 0) AS move
+    FROM (SELECT a.asset_key, b.date, b.previous
+          FROM (SELECT DISTINCT asset_key FROM fact_px) a CROSS JOIN bench_days b WHERE b.previous IS NOT NULL) g
+    ASOF LEFT JOIN fact_px n ON g.asset_key = n.asset_key AND g.date >= n.date
+    ASOF LEFT JOIN fact_px p ON g.asset_key = p.asset_key AND g.previous >= p.date
+),
+results AS (
+    SELECT h.portfolio_key, m.date, sum(h.market_value * m.move) / sum(h.market_value) AS result
+    FROM holdings h JOIN asset_moves m ON h.asset_key = m.asset_key AND h.date = m.previous
+    GROUP BY h.portfolio_key, m.date
+),
+forecasts AS (
+    SELECT portfolio_key, result, count(*) OVER before AS earlier, quantile_cont(result, 0.05) OVER before AS historical,
+           avg(result) OVER before + {NormalDist().inv_cdf(0.05)!r} * stddev_samp(result) OVER before AS parametric
+    FROM results
+    WINDOW before AS (PARTITION BY portfolio_key ORDER BY date ROWS BETWEEN 252 PRECEDING AND 1 PRECEDING)
+)
+SELECT p.portfolio_name, count(*) AS tested_days, count(*) * CAST(0.05 AS DOUBLE) AS expected_breaches,
+       count(*) FILTER (result < historical) AS historical_breaches,
+       count(*) FILTER (result < parametric) AS parametric_breaches
+FROM forecasts JOIN dim_portfolios p USING (portfolio_key) WHERE earlier = 252 GROUP BY p.portfolio_name"""
+
+_REPAIRABLE = {"price_feed": ["ticker", "provider", "date"],
+               "trade_feed": ["portfolio_name", "ticker", "provider", "transaction_type", "transaction_date"]}
+STATEMENTS["repair_feeds"] = r"""
+WITH texts AS (""" + " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, '{c}' AS column_name, {c} AS raw_value FROM {feed}"
+    for feed, columns in _REPAIRABLE.items() for c in columns) + r"""),
+names AS (
+    SELECT 'ticker' AS column_name, ticker AS name FROM asset_feed
+    UNION SELECT 'portfolio_name', portfolio_name FROM portfolio_register
+    UNION SELECT 'provider', provider_name FROM provider_register
+    UNION SELECT 'transaction_type', unnest(['BUY', 'SELL'])
+),
+known AS (
+    SELECT column_name, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS folded, min(name) AS name
+    FROM names GROUP BY ALL HAVING count(DISTINCT name) = 1
+),
+counted AS (SELECT feed, column_name, raw_value, count(*) AS row_count FROM texts WHERE raw_value IS NOT NULL GROUP BY ALL),
+repaired AS (
+    SELECT c.*, CASE WHEN c.column_name NOT LIKE '%date' THEN k.name
+                     WHEN regexp_full_match(raw_value, '\d{8}') THEN strftime(try_strptime(raw_value, '%Y%m%d'), '%Y-%m-%d')
+                     WHEN regexp_full_match(raw_value, '\d{4}/\d\d/\d\d') THEN strftime(try_strptime(raw_value, '%Y/%m/%d'), '%Y-%m-%d')
+                     WHEN regexp_full_match(raw_value, '\d\d-\d\d-\d{4}') THEN strftime(try_strptime(raw_value, '%d-%m-%Y'), '%Y-%m-%d')
+                     WHEN regexp_full_match(raw_value, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d')
+                         THEN strftime(try_strptime(raw_value, '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%d') END AS repaired_value
+    FROM counted c LEFT JOIN known k
+      ON c.column_name = k.column_name AND lower(regexp_replace(raw_value, '^\s+|\s+$', '', 'g')) = k.folded
+)
+SELECT feed, column_name, raw_value, repaired_value, row_count FROM repaired WHERE repaired_value <> raw_value"""
