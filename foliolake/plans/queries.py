@@ -39,9 +39,9 @@ def _named(wh: PortfolioWarehouse, df: DataFrame) -> DataFrame:
 
 # --- cleaning and quarantine ---------------------------------------------------------
 
-def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
+def clean_prices(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
     """Usable daily closes, one per ticker and day."""
-    return _wh(spark, folder).clean_prices
+    return _wh(spark, folder, outlier_factor=factor).clean_prices
 
 
 def clean_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +49,10 @@ def clean_trades(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).clean_trades
 
 
-def rejected_prices(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_prices(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
     """Quarantined raw price rows with their reason, written to their own table."""
     store = _store(spark)
-    store.replace("quarantine_prices", _wh(spark, folder).rejected_prices)
+    store.replace("quarantine_prices", _wh(spark, folder, outlier_factor=factor).rejected_prices)
     return store.read("quarantine_prices")
 
 
@@ -106,9 +106,9 @@ def check_negative_close(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_negative_close(_wh(spark, folder).feeds.price_feed)
 
 
-def check_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def check_price_outliers(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
     """Per ticker, raw closes above three times its median close."""
-    return _wh(spark, folder).price_outliers
+    return _wh(spark, folder, outlier_factor=factor).price_outliers
 
 
 def check_trade_quantity(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,40 +359,43 @@ def portfolio_values(spark: SparkSession, folder: str, portfolio: str | None = N
     return df if portfolio is None else df.where(F.col("portfolio_name") == portfolio)
 
 
-def align_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+def align_benchmark(spark: SparkSession, folder: str, benchmark: str = "BMKX") -> DataFrame:
     """Portfolio values paired with the benchmark price of the same day."""
-    return _wh(spark, folder).risk_series.select(
+    return _wh(spark, folder, benchmark=benchmark).risk_series.select(
         "portfolio_name", "date", "portfolio_value", "total_cost", "benchmark_price")
 
 
-def portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
+def portfolio_returns(spark: SparkSession, folder: str, benchmark: str = "BMKX") -> DataFrame:
     """Daily returns of portfolio value and benchmark over aligned days."""
-    return _wh(spark, folder).risk_series.select(
+    return _wh(spark, folder, benchmark=benchmark).risk_series.select(
         "portfolio_name", "date", "portfolio_return", "benchmark_return")
 
 
-def drawdown_series(spark: SparkSession, folder: str) -> DataFrame:
+def drawdown_series(spark: SparkSession, folder: str, benchmark: str = "BMKX") -> DataFrame:
     """Daily drawdown of each portfolio from its running peak."""
-    return _wh(spark, folder).risk_series.select(
+    return _wh(spark, folder, benchmark=benchmark).risk_series.select(
         "portfolio_name", "date", "drawdown", (F.col("drawdown") * 100).alias("drawdown_pct"))
 
 
-def cumulative_returns(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_returns(spark: SparkSession, folder: str, benchmark: str = "BMKX") -> DataFrame:
     """Cumulative percentage change of portfolio and benchmark."""
-    return _wh(spark, folder).risk_series.select(
+    return _wh(spark, folder, benchmark=benchmark).risk_series.select(
         "portfolio_name", "date", "portfolio_cumulative_pct", "benchmark_cumulative_pct")
 
 
-def risk_series(spark: SparkSession, folder: str) -> DataFrame:
+def risk_series(spark: SparkSession, folder: str, benchmark: str = "BMKX") -> DataFrame:
     """The daily series behind the risk figures."""
-    return _wh(spark, folder).risk_series.select(
+    return _wh(spark, folder, benchmark=benchmark).risk_series.select(
         "portfolio_name", "date", "portfolio_value", "total_cost", "benchmark_price", "drawdown",
         "portfolio_return", "benchmark_return")
 
 
-def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline risk figures of every portfolio."""
-    return _wh(spark, folder).risk_summary
+def risk_summary(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Headline risk figures of every portfolio.
+
+    ``settings``: benchmark, confidence, risk_free and periods, as in the warehouse settings.
+    """
+    return _wh(spark, folder, **settings).risk_summary
 
 
 def _summary_columns(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
@@ -412,19 +415,21 @@ def _statistic(spark: SparkSession, folder: str, column: str, **params) -> DataF
     return _named(wh, stats).select("portfolio_name", column)
 
 
-def volatility(spark: SparkSession, folder: str) -> DataFrame:
+def volatility(spark: SparkSession, folder: str, periods: int = 252) -> DataFrame:
     """Annualized volatility of each portfolio's daily returns."""
-    return _statistic(spark, folder, "volatility_annual")
+    return _statistic(spark, folder, "volatility_annual", periods=periods)
 
 
-def sharpe_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def sharpe_ratio(spark: SparkSession, folder: str, risk_free: float = 0.04,
+                 periods: int = 252) -> DataFrame:
     """Annualized Sharpe ratio of each portfolio."""
-    return _statistic(spark, folder, "sharpe_ratio")
+    return _statistic(spark, folder, "sharpe_ratio", risk_free=risk_free, periods=periods)
 
 
-def sortino_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def sortino_ratio(spark: SparkSession, folder: str, risk_free: float = 0.04,
+                  periods: int = 252) -> DataFrame:
     """Annualized Sortino ratio of each portfolio."""
-    return _statistic(spark, folder, "sortino_ratio")
+    return _statistic(spark, folder, "sortino_ratio", risk_free=risk_free, periods=periods)
 
 
 def parametric_var(spark: SparkSession, folder: str, confidence: float = 0.95) -> DataFrame:
@@ -464,9 +469,9 @@ def var_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
         "portfolio_name", "confidence", "historical_var_daily", "parametric_var_daily")
 
 
-def asset_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Risk figures of each instrument's own price series."""
-    return _wh(spark, folder).asset_risk_summary
+def asset_risk_summary(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Risk figures of each instrument's own price series; ``settings`` as in risk_summary."""
+    return _wh(spark, folder, **settings).asset_risk_summary
 
 
 def rate_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,10 +545,16 @@ def price_gap_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, folder: str, text: str | None = None,
-              args: dict | None = None) -> DataFrame:
-    """User SQL over the warehouse views; by default a parameterised value report."""
+              args: dict | None = None, saved: bool = False) -> DataFrame:
+    """User SQL over the warehouse views; by default a parameterised value report.
+
+    With ``saved``, the text reads the tables that the last refresh saved, quality results and
+    run records included, instead of views derived from the feeds.
+    """
     if text is None:
         text, args = statement("portfolio_value_since"), {"since_year": 2024}
+    if saved:
+        return refresh_jobs.query_saved(spark, _wh(spark, folder).feeds, _store(spark), text, args)
     register_views(_wh(spark, folder), text)
     return run_sql(spark, text, args)
 
@@ -566,12 +577,12 @@ def number_trades(spark: SparkSession, folder: str, start: int = 10001) -> DataF
     return orders.number_trades(orders.normalize_orders(_wh(spark, folder).feeds.order_feed), start)
 
 
-def orders_to_trades(spark: SparkSession, folder: str) -> DataFrame:
+def orders_to_trades(spark: SparkSession, folder: str, provider: str = orders.ORDER_PROVIDER) -> DataFrame:
     """Signed orders as a trade feed, written as the staged order trades table."""
     f = _wh(spark, folder).feeds
     store = _store(spark)
-    store.replace("stg_order_trades", orders.orders_to_trades(f.order_feed, f.price_feed,
-                                                              f.asset_params))
+    store.replace("stg_order_trades", orders.orders_to_trades(f.order_feed, f.price_feed, f.asset_params,
+                                                              provider=provider))
     return store.read("stg_order_trades")
 
 
@@ -582,10 +593,10 @@ def combine_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return orders.combine_feeds(f.raw_trade_feed, derived).select(*schemas.TRADE_FEED.names)
 
 
-def tag_provider(spark: SparkSession, folder: str) -> DataFrame:
-    """Price rows with a missing provider filled from the asset class."""
+def tag_provider(spark: SparkSession, folder: str, **rules) -> DataFrame:
+    """Price rows with a missing provider filled from the asset class; ``rules`` as in the operator."""
     wh = _wh(spark, folder)
-    return orders.tag_provider(wh.feeds.price_feed, wh.dim_assets)
+    return orders.tag_provider(wh.feeds.price_feed, wh.dim_assets, **rules)
 
 
 # --- incremental merges ----------------------------------------------------------------------

@@ -250,6 +250,13 @@ def saved_views(store: WarehouseStore, feeds: Feeds, text: str) -> None:
         saved.createOrReplaceTempView(name)
 
 
+def query_saved(spark: SparkSession, feeds: Feeds, store: WarehouseStore, text: str,
+                args: dict | None = None) -> DataFrame:
+    """Run read-only SQL with bound parameters over the tables that the last refresh saved."""
+    saved_views(store, feeds, text)
+    return sql_query(spark, text, args)
+
+
 def publish_reports(spark: SparkSession, feeds: Feeds, store: WarehouseStore, run_id: str | None = None,
                     settings: Settings | None = None) -> DataFrame:
     """Refresh the warehouse, then write the result of each stored report statement as a table.
@@ -261,9 +268,8 @@ def publish_reports(spark: SparkSession, feeds: Feeds, store: WarehouseStore, ru
     refresh_warehouse(spark, feeds, store, run_id, settings)
     versions = {}
     for name in REPORTS:
-        text = statement(name)
-        saved_views(store, feeds, text)
-        versions[f"report_{name}"] = store.write_version(f"report_{name}", sql_query(spark, text))
+        versions[f"report_{name}"] = store.write_version(
+            f"report_{name}", query_saved(spark, feeds, store, statement(name)))
     store.publish(versions)
     counted = [(name, store.read(f"report_{name}").count()) for name in REPORTS]
     return spark.createDataFrame(counted, "report_name string, row_count long")

@@ -7,6 +7,7 @@ import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from foliolake.operators import reports
@@ -97,6 +98,12 @@ def test_reports_over_saved_tables(spark, data_root, monkeypatch):
     own = store.read("data_quality_logs").where("run_id = 'cccc0001'").select(*audit.columns)
     assert own.count() == 5 and own.exceptAll(audit).count() == 0
 
+    asked = refresh.query_saved(spark, feeds, store, "SELECT l.rule_name, r.status FROM data_quality_logs l "
+                                "JOIN pipeline_runs r USING (run_id) WHERE run_id = :run", {"run": "cccc0001"}).collect()
+    assert len({r.rule_name for r in asked}) == 5 and {r.status for r in asked} == {"SUCCESS"}
+    with pytest.raises(ParseException):
+        refresh.query_saved(spark, feeds, store, "DROP TABLE dim_assets")
+
     def broken(*args, **kwargs):
         raise RuntimeError("made to fail")
 
