@@ -138,7 +138,7 @@ OUTLOOK_SCHEMA = ("portfolio_key long, current_value double, total_cost double,
                   "target_chance double, low_value double, median_value double, high_value double")
 
 
-def target_outlook(scenarios: DataFrame, goals: DataFrame, days: int = 252, paths: int = 40_000) -> DataFrame:
+def target_outlook(scenarios: DataFrame, goals: DataFrame, days: int = 252, paths: int = 20_000) -> DataFrame:
     """Chance that a portfolio reaches its target, and the 5 %, 50 % and 95 % points of its value,
     after ``days`` days drawn at random, with replacement, from its scenarios.
 
