@@ -4,7 +4,8 @@ The benchmark's windows of consecutive words are hashed into a set that every ta
 gets.  Training text is coded by the benchmark's own vocabulary, so a window with any
 other word is out at once; the rest is looked up by hash and then compared word by
 word.  Only a benchmark block of at most ``BLOCK_WORDS`` words is broadcast at a time;
-a larger benchmark is checked block after block in the same scan.
+a larger benchmark is checked block after block, and the hits of each are written before
+the next is built.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.llm import words as w
+from foliolake.session import stage_table
 
 BLOCK_WORDS = 2_000_000
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -103,8 +105,13 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         windows = spark.sparkContext.broadcast(WindowSet([(r["item"], r["text"]) for r in rows], size))
+        last = block == blocks - 1
         # The last scan knows all hits and cuts by itself, so a task needs one Python worker.
-        found = found.mapInArrow(_scan(windows, cut and block == blocks - 1), found.schema)
+        found = found.mapInArrow(_scan(windows, cut and last), found.schema)
+        if not last:
+            # Written before the next block is built, so only one block takes memory at a time.
+            found = stage_table(found, "benchmark-hits")
+            windows.destroy()
     return found.withColumnRenamed("id", id_col)
 
 
