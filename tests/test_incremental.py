@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from foliolake.operators.facts import holding_key, price_key
+from foliolake.plans import incremental
 from foliolake.plans.incremental import PriceMerge, TradeMerge
 from foliolake.plans.model import PortfolioWarehouse
 from foliolake.sources.store import WarehouseStore
@@ -67,3 +68,19 @@ def test_keys_take_every_valid_date(spark):
     frame = spark.createDataFrame([(d,) for d in days], "d string").select(F.to_date("d").alias("d"))
     keys = frame.select(holding_key(F.lit(2_097_151), F.lit(1), F.col("d")), price_key(F.lit(1), F.col("d"))).collect()
     assert len({k[0] for k in keys}) == len({k[1] for k in keys}) == len(days)
+
+
+def test_a_trade_batch_moves_each_stored_trade_once(spark, monkeypatch):
+    merge = TradeMerge(WarehouseStore(spark, tempfile.mkdtemp(prefix="merge-")))
+    first = [("TX-1", "2024-01-05", 1.0, "2024-01-06T01:00:00+00:00")]
+    merge.apply(_trades(spark, first), "2024-01-06")
+    plans, write = [], incremental.stage_table
+
+    def noting(df, label, root=None):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, label, root)
+
+    monkeypatch.setattr(incremental, "stage_table", noting)
+    merge.apply(_trades(spark, [("TX-1", "2024-01-05", 2.0, "2024-01-07T01:00:00+00:00")]), "2024-01-07")
+    assert len(plans) == 1 and "Join" not in plans[0]
+    assert [r.quantity for r in merge.table().collect()] == [2.0]
