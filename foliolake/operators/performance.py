@@ -33,11 +33,11 @@ def time_weighted_returns(values: DataFrame, flows: DataFrame, calendar: DataFra
     days = calendar.select("date", "day_idx")
     nothing = F.lit(0.0)
     ends = values.join(days, "date").select("portfolio_key", "day_idx", F.col("portfolio_value").alias("value"))
-    rows = (ends.select("portfolio_key", "day_idx", nothing.alias("start_value"), nothing.alias("bought"),
-                        nothing.alias("sold"), F.col("value").alias("end_value"))
-            .unionByName(ends.select("portfolio_key", (F.col("day_idx") + 1).alias("day_idx"),
-                                     F.col("value").alias("start_value"), nothing.alias("bought"),
-                                     nothing.alias("sold"), nothing.alias("end_value")))
+    both_days = F.array(*[
+        F.struct((F.col("day_idx") + later).alias("day_idx"), start.alias("start_value"), nothing.alias("bought"),
+                 nothing.alias("sold"), end.alias("end_value"))
+        for later, start, end in ((0, nothing, F.col("value")), (1, F.col("value"), nothing))])
+    rows = (ends.select("portfolio_key", F.inline(both_days))
             .unionByName(flows.join(days, "date").select("portfolio_key", "day_idx", nothing.alias("start_value"),
                                                          "bought", "sold", nothing.alias("end_value"))))
     money = ["start_value", "bought", "sold", "end_value"]
