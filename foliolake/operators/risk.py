@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.columns import normal_quantile
 from foliolake.functions.quantiles import interpolated_quantiles
 
+BLOCK_DAYS = 64  # days of a portfolio that are summed together
 CONFIDENCE_LEVELS = [0.90, 0.91, 0.92, 0.93, 0.94, 0.95, 0.96, 0.97, 0.98, 0.99]
 
 
@@ -35,16 +36,30 @@ def log_return(value: str, w: Window) -> F.Column:
     return F.when(prev.isNull(), F.lit(0.0)).otherwise(F.ln(F.try_divide(F.col(value), prev)))
 
 
-def portfolio_values(holdings: DataFrame) -> DataFrame:
+def portfolio_values(spans: DataFrame, curves: DataFrame, calendar: DataFrame) -> DataFrame:
     """Daily market value and total cost per portfolio, over its open positions.
 
-    ``holdings`` needs portfolio_key, date, market_value and cost_basis.  The
-    aggregate is partial on the map side, so a large portfolio is summed in
-    pieces before its days meet.
+    A span takes the prices of its days along to its portfolio and becomes a row per day only
+    there, where the days are summed.  Spans are cut every ``BLOCK_DAYS`` days, so a large
+    portfolio is summed in several tasks.  Arguments are those of ``value_positions``.
     """
-    return (holdings.groupBy("portfolio_key", "date")
-                    .agg(F.sum("market_value").alias("portfolio_value"),
-                         F.sum("cost_basis").alias("total_cost")))
+    first, last = F.col("first_idx").cast("int"), F.col("last_idx").cast("int")
+    blocks = F.sequence(F.floor(first / BLOCK_DAYS), F.floor(last / BLOCK_DAYS))
+    start = F.greatest(first, F.col("block") * BLOCK_DAYS).cast("int")
+    end = F.least(last, F.col("block") * BLOCK_DAYS + (BLOCK_DAYS - 1)).cast("int")
+    pieces = (spans.join(curves.select("asset_key", "prices"), "asset_key")
+                   .select("portfolio_key", "quantity", "cost_basis", "first_idx", "last_idx", "prices",
+                           F.explode(blocks).alias("block"))
+                   .select("portfolio_key", "block", "quantity", "cost_basis", start.alias("start"),
+                           F.slice("prices", start, end - start + 1).alias("prices")))
+    daily = (pieces.repartition("portfolio_key", "block")
+                   .select("portfolio_key", "block", "quantity", "cost_basis", "start",
+                           F.posexplode("prices").alias("_pos", "_price")))
+    totals = (daily.groupBy("portfolio_key", "block", (F.col("start") + F.col("_pos")).cast("bigint").alias("day_idx"))
+                   .agg(F.sum(F.col("quantity") * F.col("_price")).alias("portfolio_value"),
+                        F.sum("cost_basis").alias("total_cost")))
+    return (totals.join(calendar.select("day_idx", "date"), "day_idx")
+                  .select("portfolio_key", "date", "portfolio_value", "total_cost"))
 
 
 def align_benchmark(values: DataFrame, benchmark: DataFrame, entity: str = "portfolio_key") -> DataFrame:

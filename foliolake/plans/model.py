@@ -238,7 +238,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def portfolio_values_by_key(self) -> DataFrame:
-        return risk.portfolio_values(self.valued_positions)
+        return risk.portfolio_values(self.position_spans, self.price_curves, self.calendar)
 
     @cached_property
     def portfolio_values(self) -> DataFrame:

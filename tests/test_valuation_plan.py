@@ -11,3 +11,10 @@ def test_daily_holdings_are_not_shuffled(spark):
     plan = wh.valued_positions._jdf.queryExecution().executedPlan().toString()
     after_expansion, _, before = plan.partition("Generate explode")
     assert before and "Exchange hashpartitioning" not in after_expansion
+
+
+def test_portfolio_days_are_summed_where_they_are_expanded(spark):
+    wh = PortfolioWarehouse(feeds(spark, [price(2, 10.0), price(3, 11.0)]))
+    plan = wh.portfolio_values_by_key._jdf.queryExecution().executedPlan().toString()
+    after_expansion, _, before = plan.partition("Generate posexplode")
+    assert before and "Exchange hashpartitioning" not in after_expansion
