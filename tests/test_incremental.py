@@ -8,12 +8,15 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from foliolake.operators.cleaning import clean_prices
 from foliolake.operators.facts import holding_key, price_key
 from foliolake.plans import incremental
 from foliolake.plans.incremental import PriceMerge, TradeMerge
 from foliolake.plans.model import PortfolioWarehouse
+from foliolake.sources import schemas
 from foliolake.sources.store import WarehouseStore
 from tests.compare import compare_rows
+from tests.frames import price, ts
 
 
 def test_price_merge_resumes_and_matches(spark, data_root):
@@ -84,3 +87,34 @@ def test_a_trade_batch_moves_each_stored_trade_once(spark, monkeypatch):
     merge.apply(_trades(spark, [("TX-1", "2024-01-05", 2.0, "2024-01-07T01:00:00+00:00")]), "2024-01-07")
     assert len(plans) == 1 and "Join" not in plans[0]
     assert [r.quantity for r in merge.table().collect()] == [2.0]
+
+
+def _price_merge(spark):
+    params = spark.createDataFrame([("X", 9.0, None)], schemas.ASSET_PARAMS)
+    return PriceMerge(WarehouseStore(spark, tempfile.mkdtemp(prefix="merge-")), params), params
+
+
+def test_prices_follow_a_moving_median(spark):
+    """A close is dropped when later closes lower the cap, and comes back when they raise it."""
+    merge, params = _price_merge(spark)
+    batches = [[10.0, 40.0], [10.0, 10.0, 10.0], [50.0] * 7]
+    seen, day, kept = [], 1, []
+    for i, closes in enumerate(batches):
+        rows = [price(day + k, close) for k, close in enumerate(closes)]
+        day += len(rows)
+        seen += rows
+        for _ in range(2):
+            merge.apply(spark.createDataFrame(rows, schemas.PRICE_FEED), f"batch-{i}")
+        got = sorted(tuple(r) for r in merge.table().collect())
+        assert got == sorted(tuple(r) for r in clean_prices(spark.createDataFrame(seen, schemas.PRICE_FEED), params).collect())
+        kept.append(40.0 in [r[2] for r in got])
+    assert kept == [True, False, True]
+
+
+def test_an_arrival_day_of_prices_is_stored_in_one_file(spark):
+    merge, _ = _price_merge(spark)
+    rows = [price(day, 10.0 + k, received=ts(day, k)) for day in range(1, 5) for k in range(8)]
+    merge.run(spark.createDataFrame(rows, schemas.PRICE_FEED).repartition(8), days_per_batch=10)
+    for part in ("candidates", "closes"):
+        stored = merge.store.read(merge._table(part))
+        assert stored.select(F.input_file_name()).distinct().count() == 4
