@@ -113,25 +113,43 @@ def daily_results(valued: DataFrame, moves: DataFrame, days: DataFrame) -> DataF
                 .where("result IS NOT NULL"))
 
 
+BREACH_SCHEMA = "portfolio_key long, tested_days long, historical_breaches long, parametric_breaches long"
+
+
 def backtest_var(results: DataFrame, confidence: float = 0.95, window: int = 252) -> DataFrame:
     """Days on which a portfolio lost more than the ``window`` results before had foretold.
 
     Each tested day has two forecasts: the interpolated low quantile of those results, and the
     one of a normal distribution with their mean and deviation.  The windows run over one row a
-    day for each portfolio.
+    day for each portfolio; the quantiles of all its days are found in one pass.
     """
-    by_day = Window.partitionBy("portfolio_key").orderBy("scenario")
-    before = by_day.rowsBetween(-window, -1)
+    def count_breaches(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values("scenario")
+        result, parametric = pdf["result"].to_numpy(), pdf["parametric"].to_numpy(dtype=float)[window:]
+        historical = np.empty(0)
+        if len(result) > window:
+            earlier = np.lib.stride_tricks.sliding_window_view(result, window)[:-1]
+            spot = (window - 1) * (1 - confidence)
+            low, high = int(np.floor(spot)), int(np.ceil(spot))
+            ordered = np.partition(earlier, (low, high), axis=1)
+            below, above = ordered[:, low], ordered[:, high]
+            historical = np.where(below == above, below, (high - spot) * below + (spot - low) * above)
+        tested = result[window:]
+        return pd.DataFrame([{"portfolio_key": int(pdf["portfolio_key"].iloc[0]), "tested_days": len(tested),
+                              "historical_breaches": int((tested < historical).sum()),
+                              "parametric_breaches": int((tested < parametric).sum())}])
+
+    before = Window.partitionBy("portfolio_key").orderBy("scenario").rowsBetween(-window, -1)
     result = F.col("result")
     normal = F.avg(result).over(before) + F.lit(normal_quantile(1 - confidence)) * F.stddev_samp(result).over(before)
-    tested = results.select(
-        "portfolio_key", "result", F.row_number().over(by_day).alias("_day"),
-        F.percentile(result, F.lit(1 - confidence)).over(before).alias("historical"),
-        normal.alias("parametric")).where(F.col("_day") > window)
-    return tested.groupBy("portfolio_key").agg(
-        F.count(F.lit(1)).alias("tested_days"), (F.count(F.lit(1)) * F.lit(1 - confidence)).alias("expected_breaches"),
-        F.count_if(result < F.col("historical")).alias("historical_breaches"),
-        F.count_if(result < F.col("parametric")).alias("parametric_breaches"))
+    counted = (results.select("portfolio_key", "scenario", "result", normal.alias("parametric"))
+                      .groupBy("portfolio_key").applyInPandas(count_breaches, BREACH_SCHEMA))
+    return counted.where("tested_days > 0").select(
+        "portfolio_key", "tested_days", (F.col("tested_days") * F.lit(1 - confidence)).alias("expected_breaches"),
+        "historical_breaches", "parametric_breaches")
 
 
 OUTLOOK_SCHEMA = ("portfolio_key long, current_value double, total_cost double, target_roi double, "

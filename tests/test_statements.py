@@ -100,3 +100,13 @@ def test_repairs(spark):
     assert fixed.columns == f.raw_trade_feed.columns and fixed.count() == len(raw)
     assert {r.portfolio_name for r in fixed.collect()} == {"Élan Fund", "AB", "Ab", "", None}
     assert repair.feed_repairs({"trade_feed": fixed}, known).count() == 0
+
+
+def test_quantiles_of_a_portfolio_are_found_together(spark):
+    """A sorted window for every day would cost its whole length each time."""
+    results = spark.createDataFrame([(1, day, -float(day)) for day in range(6)],
+                                    "portfolio_key long, scenario int, result double")
+    found = backtest_var(results, 0.75, 3)
+    assert "percentile(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    row = found.first()
+    assert (row.tested_days, row.historical_breaches, row.expected_breaches) == (3, 3, 0.75)
