@@ -118,3 +118,18 @@ def test_an_arrival_day_of_prices_is_stored_in_one_file(spark):
     for part in ("candidates", "closes"):
         stored = merge.store.read(merge._table(part))
         assert stored.select(F.input_file_name()).distinct().count() == 4
+
+
+def test_stored_trades_are_rewritten_once_and_without_a_join(spark, monkeypatch):
+    merge = TradeMerge(WarehouseStore(spark, tempfile.mkdtemp(prefix="merge-")))
+    merge.apply(_trades(spark, [("TX-1", "2024-01-05", 1.0, "2024-01-06T01:00:00+00:00")]), "2024-01-06")
+    plans, write = [], merge.store.replace_partitions
+
+    def noting(name, df, partition_by):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(name, df, partition_by)
+
+    monkeypatch.setattr(merge.store, "replace_partitions", noting)
+    merge.apply(_trades(spark, [("TX-1", "2024-01-05", 2.0, "2024-01-07T01:00:00+00:00")]), "2024-01-07")
+    assert len(plans) == 1 and "Window" in plans[0] and "Join" not in plans[0]
+    assert [r.quantity for r in merge.table().collect()] == [2.0]
