@@ -130,7 +130,9 @@ def clean_trades(trades: DataFrame) -> DataFrame:
     for sales too.  Other columns are kept as delivered.
     """
     valid = triage_trades(trades).where(F.col("reason").isNull())
-    winners = first_per_key(valid, ["transaction_id"], _trade_winner_order())
+    # Few ids are delivered twice, so rows are dealt out by id before they are ranked: sorting
+    # every input part first, to drop repeats early, would spill and move hardly less.
+    winners = first_per_key(valid.repartition("transaction_id"), ["transaction_id"], _trade_winner_order())
     return winners.select("transaction_id", "portfolio_name", "ticker", "transaction_type",
                           "quantity", "price",
                           (F.col("quantity") * F.col("price")).alias("total_amount"),

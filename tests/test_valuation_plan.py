@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from foliolake.plans.model import PortfolioWarehouse
-from tests.frames import feeds, price
+from tests.frames import feeds, price, trade
 
 
 def test_daily_holdings_are_not_shuffled(spark):
@@ -18,3 +18,10 @@ def test_portfolio_days_are_summed_where_they_are_expanded(spark):
     plan = wh.portfolio_values_by_key._jdf.queryExecution().executedPlan().toString()
     after_expansion, _, before = plan.partition("Generate posexplode")
     assert before and "Exchange hashpartitioning" not in after_expansion
+
+
+def test_trades_are_not_sorted_before_they_are_dealt_out(spark):
+    wh = PortfolioWarehouse(feeds(spark, trades=[trade("1", 1, "BUY", 1.0, 10.0)]))
+    plan = wh.clean_trades._jdf.queryExecution().executedPlan().toString()
+    ranked, _, before = plan.partition("Exchange hashpartitioning(transaction_id")
+    assert "Window" in ranked and before and "Sort" not in before
