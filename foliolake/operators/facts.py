@@ -50,6 +50,16 @@ def holding_key(portfolio_key, asset_key, day) -> F.Column:
     return packed_key([(portfolio_key, 21), (asset_key, 21), (key_day(day), 22)], "holding_key")
 
 
+def keyed_prices(clean_prices: DataFrame, assets: DataFrame, dates: DataFrame,
+                 providers: DataFrame) -> DataFrame:
+    """Clean closes with their dimension keys: the rows of the daily price fact, without returns."""
+    return (clean_prices
+            .join(assets.select("asset_key", "ticker"), "ticker")
+            .join(providers.select("provider_key", F.col("provider_name").alias("provider")),
+                  "provider")
+            .join(dates.select("date_key", "date"), "date"))
+
+
 def fact_daily_prices(clean_prices: DataFrame, assets: DataFrame, dates: DataFrame,
                       providers: DataFrame) -> DataFrame:
     """Daily price fact with the simple return over surviving days.
@@ -58,11 +68,7 @@ def fact_daily_prices(clean_prices: DataFrame, assets: DataFrame, dates: DataFra
     asset, so a return may span missing days; the first row has 0.  A window
     per asset holds at most one row per calendar day.
     """
-    joined = (clean_prices
-              .join(assets.select("asset_key", "ticker"), "ticker")
-              .join(providers.select("provider_key", F.col("provider_name").alias("provider")),
-                    "provider")
-              .join(dates.select("date_key", "date"), "date"))
+    joined = keyed_prices(clean_prices, assets, dates, providers)
     w = Window.partitionBy("asset_key").orderBy("date")
     prev = F.lag("close_price").over(w)
     ret = F.when(prev.isNull(), F.lit(0.0)).otherwise(F.try_divide(F.col("close_price"), prev) - 1)

@@ -156,6 +156,21 @@ class PortfolioWarehouse:
         return facts.fact_daily_prices(self.clean_prices, self.dim_assets,
                                        self.staged("dim_dates"), self.dim_providers)
 
+    @cached_property
+    def asset_closes(self) -> DataFrame:
+        """Asset, date and close of every row of the daily price fact."""
+        return facts.keyed_prices(self.clean_prices, self.dim_assets, self.staged("dim_dates"),
+                                  self.dim_providers).select("asset_key", "date_key", "close_price")
+
+    @property
+    def closes(self) -> DataFrame:
+        """The closes that positions are valued at, from the price fact where that is already written.
+
+        Returns take another pass over all prices, so steps that need none don't wait for them.
+        """
+        written = "fact_daily_prices" in self.__dict__.get("_stages", {})
+        return self.staged("fact_daily_prices" if written else "asset_closes")
+
     @cached_property
     def denormalized_prices(self) -> DataFrame:
         return facts.denormalized_prices(self.staged("fact_daily_prices"), self.dim_assets,
@@ -208,12 +223,12 @@ class PortfolioWarehouse:
 
     @cached_property
     def price_curves(self) -> DataFrame:
-        return positions.price_curves(self.staged("fact_daily_prices"), self.calendar, self.calendar_days,
+        return positions.price_curves(self.closes, self.calendar, self.calendar_days,
                                       self.initial_prices, self.settings.default_price)
 
     def valued_at_ends(self, spans: DataFrame) -> DataFrame:
         """Holdings on the last date of each period."""
-        return periods.valued_at_ends(self.staged("replayed_trades"), self.staged("fact_daily_prices"), spans,
+        return periods.valued_at_ends(self.staged("replayed_trades"), self.closes, spans,
                                       self.initial_prices, self.settings.default_price)
 
     @cached_property
@@ -247,7 +262,7 @@ class PortfolioWarehouse:
 
     def benchmark_series_for(self, ticker: str) -> DataFrame:
         asset = self.dim_assets.where(F.col("ticker") == F.lit(ticker)).select("asset_key")
-        return (self.staged("fact_daily_prices").join(asset, "asset_key")
+        return (self.closes.join(asset, "asset_key")
                     .join(self.staged("dim_dates").select("date_key", "date"), "date_key")
                     .select("date", F.col("close_price").alias("benchmark_price")))
 
@@ -303,7 +318,7 @@ class PortfolioWarehouse:
     @cached_property
     def time_weighted_returns(self) -> DataFrame:
         trades = self.fact_transactions.join(self.staged("dim_dates").select("date_key", "date"), "date_key")
-        flows = performance.daily_flows(trades, self.staged("replayed_trades"), self.staged("fact_daily_prices"))
+        flows = performance.daily_flows(trades, self.staged("replayed_trades"), self.closes)
         growth = performance.time_weighted_returns(self.portfolio_values_by_key, flows, self.calendar)
         return self._portfolio_names(growth).select("portfolio_name", "date", "start_value", "bought", "sold",
                                                     "end_value", "day_growth", "growth")
@@ -323,7 +338,7 @@ class PortfolioWarehouse:
         months = stage_table(periods.month_periods(dates), "months")
         trades = self.fact_transactions.join(dates.select("date_key", "date"), "date_key")
         found = periods.monthly_statements(self.valued_at_ends(months), trades, self.staged("replayed_trades"),
-                                           self.staged("fact_daily_prices"), months)
+                                           self.closes, months)
         return self._with_names(found).select("portfolio_name", "ticker", "year", "month", *periods.BALANCES, "gain")
 
     @cached_property
@@ -336,7 +351,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def asset_moves(self) -> DataFrame:
-        return scenarios.asset_moves(self.staged("fact_daily_prices"), self.staged("scenario_days"))
+        return scenarios.asset_moves(self.closes, self.staged("scenario_days"))
 
     @cached_property
     def scenario_parts(self) -> DataFrame:
@@ -396,7 +411,7 @@ class PortfolioWarehouse:
 
     @cached_property
     def last_holdings(self) -> DataFrame:
-        return positions.last_holdings(self.staged("replayed_trades"), self.staged("fact_daily_prices"))
+        return positions.last_holdings(self.staged("replayed_trades"), self.closes)
 
     @cached_property
     def allocation(self) -> DataFrame:

@@ -25,3 +25,9 @@ def test_trades_are_not_sorted_before_they_are_dealt_out(spark):
     plan = wh.clean_trades._jdf.queryExecution().executedPlan().toString()
     ranked, _, before = plan.partition("Exchange hashpartitioning(transaction_id")
     assert "Window" in ranked and before and "Sort" not in before
+
+
+def test_valuing_needs_closes_without_returns(spark):
+    wh = PortfolioWarehouse(feeds(spark, [price(2, 10.0), price(3, 11.0)], [trade("1", 2, "BUY", 2.0, 10.0)]))
+    assert sorted(r.portfolio_value for r in wh.portfolio_values.collect()) == [20.0, 22.0]
+    assert "fact_daily_prices" not in wh._stages and wh.closes.columns == ["asset_key", "date_key", "close_price"]
