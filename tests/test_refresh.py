@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from foliolake.operators import reports
+from foliolake.operators import quality, reports
 from foliolake.plans import refresh
 from foliolake.plans.model import PortfolioWarehouse
 from foliolake.sources.feeds import Feeds
@@ -112,3 +112,15 @@ def test_reports_over_saved_tables(spark, data_root, monkeypatch):
     with pytest.raises(RuntimeError):
         refresh.publish_reports(spark, feeds, store, "cccc0002")
     assert store.current_version("report_holdings_snapshot") == before
+
+
+def test_repeated_days_are_found_from_one_row_a_month(spark):
+    days = [(1, 20240131), (1, 20240201), (1, 20240301), (2, 20240131), (None, 20240131), (None, 20240131)]
+    keys = ["asset_key", "date_key"]
+
+    def repeats(rows):
+        return quality.repeats_a_day(spark.createDataFrame(rows, "asset_key long, date_key long"), keys)
+
+    assert not repeats(days)
+    assert repeats(days + [(1, 20240131)])
+    assert repeats(days + [(2, 20240131)])
